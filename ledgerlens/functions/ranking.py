@@ -20,6 +20,16 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bi
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches: it is computed once, and recovery
+    after a lost executor re-reads it instead of recomputing its whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row under ``order``.
 
