@@ -231,14 +231,20 @@ def daily_dq_alerts(feed: DataFrame, threshold: float = 95) -> DataFrame:
         "alert", F.col("dq_score_pct") < threshold)
 
 
-def rejection_reason(feed: DataFrame) -> DataFrame:
+def rejection_reason(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Add ``reason``: the first cleaning step that rejects the row, NULL when the row is kept.
 
     Steps, in order: a later copy of a shipment ('duplicate', even when the first copy is itself
     rejected); missing order date or city ('missing_field'); negative cost; unknown or NULL carrier;
-    delivery before the order date.
+    delivery before the order date. ``seen`` (one row per ``shipment_id``) lists shipments whose
+    first copy arrived earlier, as in incremental cleaning: every row of those is a duplicate.
     """
     flagged = first_copy_flag(feed)
+    if seen is not None:
+        marks = seen.select("shipment_id", F.lit(True).alias("_seen"))
+        flagged = (flagged.join(marks, "shipment_id", "left")
+                   .select(*flagged.columns, F.col("_seen"))
+                   .withColumn("_first", F.col("_first") & F.col("_seen").isNull()).drop("_seen"))
     reason = (F.when(~F.col("_first"), "duplicate")
               .when(missing_order_date() | missing_warehouse_city(), "missing_field")
               .when(negative_cost(), "negative_cost")
