@@ -25,7 +25,11 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST"}
+# The reader maps a quoted empty field to this marker (its default would make it NULL, like an
+# unquoted one), and ``read_csv`` turns the marker back into the empty string.
+_EMPTY_MARK = "\u0001"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "inferSchema": "false",
+                "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -40,8 +44,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     raw = spark.read.options(**READ_OPTIONS).csv(path)
     present = set(raw.columns)
-    return raw.select([(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
-                       .alias(f.name) for f in schema.fields])
+
+    def field(f: T.StructField) -> F.Column:
+        if f.name not in present:
+            return F.lit(None).cast(f.dataType)
+        text = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return F.when(text == _EMPTY_MARK, F.lit("")).otherwise(text)
+        return F.when(text != _EMPTY_MARK, text).cast(f.dataType)
+
+    return raw.select([field(f).alias(f.name) for f in schema.fields])
 
 
 def multiset_comparison(expected: DataFrame, actual: DataFrame) -> DataFrame:
