@@ -8,6 +8,8 @@ Scale notes. Charges are reduced to one row per (customer, month) with a partial
 before anything else, so per-customer windows see at most one row per month of history. Customer
 rankings use the distributed global rank; only month-grain frames use unpartitioned windows.
 Means of ratios are summed as 18-place decimals, so rounding happens once, on a near-exact value.
+Scalars (the as-of date, totals, counts) enter the plan as scalar subqueries bound to a column
+first, so each is computed once however often an expression refers to it.
 """
 
 from __future__ import annotations
@@ -90,9 +92,10 @@ def exact_median(values: DataFrame, value_col: str, tie_col: str) -> Column:
     """
     ranked = global_rank(values.select(value_col, tie_col), [F.col(value_col).asc(), F.col(tie_col).asc()])
     n = ranked.select(F.count(F.lit(1))).scalar()
-    lo = F.floor((n + 1) / 2)
-    hi = F.floor(n / 2) + 1
-    middle = ranked.where((F.col("rank") == lo) | (F.col("rank") == hi))
+    counted = ranked.withColumn("_n", n)
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    middle = counted.where((F.col("rank") == lo) | (F.col("rank") == hi))
     return middle.select(round_ratio(F.sum(value_col), F.count(F.lit(1)))).scalar()
 
 
@@ -101,16 +104,17 @@ def subscription_headline(tx: DataFrame, subscribers: DataFrame) -> DataFrame:
     matched = matched_charges(tx, subscribers)
     ltv = matched.groupBy("customer_id").agg(F.sum("amount").alias("ltv"))
     last_month = month_start(tx.select(F.max("transaction_date")).scalar())
-    last = matched.where(month_start("transaction_date") == last_month).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("mrr_last_month"),
-        F.count_distinct("customer_id").alias("active_last_month"))
+    last = matched.where(month_start("transaction_date") == last_month).select(F.struct(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("mrr"),
+        F.count_distinct("customer_id").alias("active")))
     totals = ltv.agg(F.coalesce(F.sum("ltv"), F.lit(0)).cast(MONEY).alias("total_revenue"),
                      round_ratio(F.sum("ltv"), F.count(F.lit(1))).alias("avg_ltv"))
     customers = subscribers.select(F.count(F.lit(1))).scalar()
     median = exact_median(ltv, "ltv", "customer_id")
-    return totals.select(customers.alias("customers"), "total_revenue", "avg_ltv", median.alias("median_ltv"),
-                         last.select("mrr_last_month").scalar().alias("mrr_last_month"),
-                         last.select("active_last_month").scalar().alias("active_last_month"))
+    bound = totals.withColumns({"_customers": customers, "_median": median, "_last": last.scalar()})
+    return bound.select(F.col("_customers").alias("customers"), "total_revenue", "avg_ltv",
+                        F.col("_median").alias("median_ltv"), F.col("_last.mrr").alias("mrr_last_month"),
+                        F.col("_last.active").alias("active_last_month"))
 
 
 def mrr_trend(tx: DataFrame) -> DataFrame:
@@ -182,8 +186,8 @@ def retention_curve(tx: DataFrame, subscribers: DataFrame, max_index: int = 18,
     cells = cohort_retention(tx, subscribers, "signup")
     if fill_zero:
         sizes = (subscribers.groupBy(month_start("signup_date").alias("cohort_month"))
-                 .agg(F.count(F.lit(1)).alias("cohort_size")))
-        age = month_diff(as_of, "cohort_month")
+                 .agg(F.count(F.lit(1)).alias("cohort_size")).withColumn("_as_of", as_of))
+        age = month_diff("_as_of", "cohort_month")
         grid = sizes.where((F.col("cohort_size") > 0) & (age >= 0)).select(
             "cohort_month", "cohort_size",
             F.explode(F.sequence(F.lit(0), F.least(age, F.lit(max_index)))).alias("month_index"))
@@ -191,8 +195,9 @@ def retention_curve(tx: DataFrame, subscribers: DataFrame, max_index: int = 18,
                              ["cohort_month", "month_index"], "left")
         ratio = _fine_ratio(F.coalesce("customers", F.lit(0)), "cohort_size", 100)
     else:
-        measured = cells.where((F.col("month_index") >= 0) & (F.col("month_index") <= max_index)
-                               & (month_diff(as_of, "cohort_month") >= F.col("month_index")))
+        measured = cells.withColumn("_as_of", as_of).where(
+            (F.col("month_index") >= 0) & (F.col("month_index") <= max_index)
+            & (month_diff("_as_of", "cohort_month") >= F.col("month_index")))
         ratio = _fine_ratio("customers", "cohort_size", 100)
     return (measured.groupBy("month_index")
             .agg(F.sum(ratio).alias("_sum"), F.count(F.lit(1)).alias("cohorts"))
@@ -269,9 +274,10 @@ def ltv_index(tx: DataFrame, subscribers: DataFrame, by: str = "acq_channel") ->
     Ratios of means are taken exactly: (s_g / n_g) / (S / N) = s_g N / (n_g S).
     """
     ltv = customer_ltv(tx, subscribers, [by])
-    groups = ltv.groupBy(by).agg(F.sum("ltv").alias("s"), F.count(F.lit(1)).alias("n"))
-    total_s = ltv.select(F.sum("ltv")).scalar()
-    total_n = ltv.select(F.count(F.lit(1))).scalar()
+    groups = (ltv.groupBy(by).agg(F.sum("ltv").alias("s"), F.count(F.lit(1)).alias("n"))
+              .withColumns({"_total_s": ltv.select(F.sum("ltv")).scalar(),
+                            "_total_n": ltv.select(F.count(F.lit(1))).scalar()}))
+    total_s, total_n = F.col("_total_s"), F.col("_total_n")
     lowest = Window.orderBy(_fine_ratio("s", "n").asc()).rowsBetween(Window.unboundedPreceding,
                                                                       Window.unboundedFollowing)  # few groups
     low_s, low_n = F.first("s").over(lowest), F.first("n").over(lowest)
@@ -298,10 +304,10 @@ def rfm_scores_ntile(tx: DataFrame) -> DataFrame:
                     [F.col("frequency").desc(), F.col("customer_id").asc()], "_f").select("customer_id", "_f")
     m = global_rank(values.select("customer_id", "monetary"),
                     [F.col("monetary").desc(), F.col("customer_id").asc()], "_m").select("customer_id", "_m")
-    scored = r.join(f, "customer_id").join(m, "customer_id")
+    scored = r.join(f, "customer_id").join(m, "customer_id").withColumn("_n", n)
     return scored.select("customer_id", "recency", "frequency", "monetary",
-                         ntile_of_rank("_r", n, 3).alias("r_score"), ntile_of_rank("_f", n, 3).alias("f_score"),
-                         ntile_of_rank("_m", n, 3).alias("m_score"))
+                         ntile_of_rank("_r", "_n", 3).alias("r_score"), ntile_of_rank("_f", "_n", 3).alias("f_score"),
+                         ntile_of_rank("_m", "_n", 3).alias("m_score"))
 
 
 def rfm_scores_quantile(tx: DataFrame) -> DataFrame:
@@ -309,17 +315,18 @@ def rfm_scores_quantile(tx: DataFrame) -> DataFrame:
     and monetary by equal-width bins of their ascending rank, so the highest values score 1."""
     values = materialize(rfm_values(tx))
     n = values.select(F.count(F.lit(1))).scalar()
-    cuts = values.select(F.percentile("recency", [1.0 / 3.0, 2.0 / 3.0]).alias("q"))
-    q1, q2 = cuts.select(F.col("q")[0]).scalar(), cuts.select(F.col("q")[1]).scalar()
+    cuts = values.select(F.percentile("recency", [1.0 / 3.0, 2.0 / 3.0])).scalar()
     f = global_rank(values.select("customer_id", "frequency"),
                     [F.col("frequency").asc(), F.col("customer_id").asc()], "_f").select("customer_id", "_f")
     m = global_rank(values.select("customer_id", "monetary"),
                     [F.col("monetary").asc(), F.col("customer_id").asc()], "_m").select("customer_id", "_m")
-    scored = values.join(f, "customer_id").join(m, "customer_id")
-    r_score = F.when(F.col("recency") <= q1, 1).when(F.col("recency") <= q2, 2).otherwise(3)
+    scored = (values.join(f, "customer_id").join(m, "customer_id")
+              .withColumns({"_n": n, "_cuts": cuts})
+              .withColumns({"_q1": F.col("_cuts")[0], "_q2": F.col("_cuts")[1]}))
+    r_score = F.when(F.col("recency") <= F.col("_q1"), 1).when(F.col("recency") <= F.col("_q2"), 2).otherwise(3)
     return scored.select("customer_id", "recency", "frequency", "monetary", r_score.cast("int").alias("r_score"),
-                         (4 - rank_quantile_bin("_f", n, 3)).cast("int").alias("f_score"),
-                         (4 - rank_quantile_bin("_m", n, 3)).cast("int").alias("m_score"))
+                         (4 - rank_quantile_bin("_f", "_n", 3)).cast("int").alias("f_score"),
+                         (4 - rank_quantile_bin("_m", "_n", 3)).cast("int").alias("m_score"))
 
 
 def rfm_segments(scores: DataFrame, rules: str = "sql") -> DataFrame:

@@ -53,10 +53,12 @@ def _priced(lines: DataFrame, products: DataFrame) -> DataFrame:
 def line_economics(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Price every distinct order line from the catalogue: revenue, cost and gross profit.
 
+    Repeated rows of one ``order_item_id`` are whole-row copies and are removed as such.
+
     Money stays exact: ``quantity * unit_price`` is ``decimal(21,2)``. Non-positive quantities are
     kept and give zero or negative money.
     """
-    return (_priced(lines.dropDuplicates(["order_item_id"]), products)
+    return (_priced(lines.distinct(), products)
             .select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "unit_cost",
                     "gross_revenue", "cost", "gross_profit"))
 
@@ -68,7 +70,9 @@ def _lines_of_orders(lines: DataFrame, products: DataFrame, order_rows: DataFram
     partitioning on ``order_id`` instead of shuffling the line table a second time.
     """
     joined = _priced(lines, products).join(order_rows, "order_id", "inner")
-    return joined.dropDuplicates(["order_id", "order_item_id"])
+    # Copies are whole-row equal, so a keys-only distinct removes them with a hash aggregate;
+    # the join's partitioning on order_id already clusters every copy together.
+    return joined.distinct()
 
 
 def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def average_order_value(lines: DataFrame, orders: DataFrame, products: DataFrame
 
 def return_rate(orders: DataFrame) -> DataFrame:
     """Share of all distinct orders, cancelled included, whose status is Returned."""
-    counts = unique_orders(orders).agg(F.count(F.lit(1)).alias("orders"),
+    counts = orders.select("order_id", "status").distinct().agg(F.count(F.lit(1)).alias("orders"),
                                        count_where(F.col("status") == RETURNED).alias("returned_orders"))
     return counts.withColumn("return_rate_pct", pct("returned_orders", "orders"))
 
@@ -126,9 +130,10 @@ def active_customers(orders: DataFrame, days: int = 90) -> DataFrame:
     The latest date is taken over all statuses and enters the plan as a scalar subquery.
     """
     as_of = orders.select(F.max("order_date")).scalar()
-    recent = orders.where((F.col("status") == COMPLETED) & (F.col("order_date") >= F.date_sub(as_of, days)))
-    return recent.agg(F.count_distinct("customer_id").alias("active_customers_90d")).select(
-        as_of.alias("as_of"), "active_customers_90d")
+    tagged = orders.select("customer_id", "status", "order_date", as_of.alias("_as_of"))
+    recent = (F.col("status") == COMPLETED) & (F.col("order_date") >= F.date_sub("_as_of", days))
+    return tagged.agg(F.max("_as_of").alias("as_of"),
+                      F.count_distinct(F.when(recent, F.col("customer_id"))).alias("active_customers_90d"))
 
 
 def sales_headline(fact: DataFrame, orders: DataFrame) -> DataFrame:
@@ -237,6 +242,9 @@ def top_customers(fact: DataFrame, k: int = 20, basis: str = "completed") -> Dat
 
     ``basis='completed'`` counts Completed orders only; ``'net'`` all fact rows. The share's
     denominator is the total before the limit, computed once as a scalar subquery.
+
+    A scalar subquery is bound to a column before an expression uses it several times, so it is
+    planned (and run) once rather than once per reference.
     """
     if basis == "completed":
         rows = fact.where(F.col("status") == COMPLETED)
@@ -244,11 +252,13 @@ def top_customers(fact: DataFrame, k: int = 20, basis: str = "completed") -> Dat
         rows = fact
     else:
         raise ValueError(f"basis must be 'completed' or 'net', not {basis!r}")
-    total = rows.select(F.sum("gross_revenue")).scalar()
     per_customer = rows.groupBy("customer_id", "country", "segment").agg(
         F.sum("gross_revenue").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    # Summed from the per-customer aggregate, whose shuffle the scalar subquery shares.
+    total = per_customer.select(F.sum("revenue")).scalar()
     return (per_customer.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(k)
-            .withColumn("share_of_total_pct", pct("revenue", total, scale=4)))
+            .withColumn("_total", total)
+            .withColumn("share_of_total_pct", pct("revenue", "_total", scale=4)).drop("_total"))
 
 
 def pareto_share(fact: DataFrame, fraction: float = 0.2) -> DataFrame:
@@ -265,13 +275,14 @@ def pareto_share(fact: DataFrame, fraction: float = 0.2) -> DataFrame:
     with_top = totals.select("customers", top_n.alias("top_customers"), "total")
     top_sum = ranked.where(F.col("rank") <= with_top.select("top_customers").scalar()).select(
         F.coalesce(F.sum("revenue"), F.lit(0))).scalar()
-    return with_top.select("customers", "top_customers", pct(top_sum, "total").alias("share_pct"))
+    return (with_top.withColumn("_top_sum", top_sum)
+            .select("customers", "top_customers", pct("_top_sum", "total").alias("share_pct")))
 
 
 def daily_purchases(orders: DataFrame) -> DataFrame:
     """Distinct orders per day and sales channel, every status included."""
-    return (unique_orders(orders).groupBy(F.col("order_date").alias("date"), "channel")
-            .agg(F.count(F.lit(1)).alias("purchases")))
+    return (orders.select(F.col("order_date").alias("date"), "channel", "order_id").distinct()
+            .groupBy("date", "channel").agg(F.count(F.lit(1)).alias("purchases")))
 
 
 FUNNEL_STAGES = ["sessions", "add_to_cart", "checkout", "purchases"]
@@ -333,7 +344,7 @@ def mix_index(fact: DataFrame, by: str = "segment") -> DataFrame:
                                    F.count_distinct("customer_id").alias("customers"))
     everything = Window.partitionBy()  # over the handful of group rows
     tot_rev = F.sum("revenue").over(everything)
-    tot_cust = fact.select(F.count_distinct("customer_id")).scalar()
+    tot_cust = F.sum("customers").over(everything)  # each customer has exactly one group value
     return grouped.select(
         by, pct("revenue", tot_rev).alias("revenue_share_pct"),
         pct("customers", tot_cust).alias("customer_share_pct"),
@@ -343,7 +354,7 @@ def mix_index(fact: DataFrame, by: str = "segment") -> DataFrame:
 
 def return_rate_by(lines: DataFrame, orders: DataFrame, products: DataFrame, by: str = "category") -> DataFrame:
     """Returned share of the distinct orders containing each category (or product)."""
-    order_rows = unique_orders(orders).select("order_id", "status")
+    order_rows = orders.select("order_id", "status").distinct()
     joined = _lines_of_orders(lines, products, order_rows)
     per_order = joined.select(by, "order_id", "status").distinct()
     return (per_order.groupBy(by).agg(F.count(F.lit(1)).alias("orders"),

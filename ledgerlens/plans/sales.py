@@ -168,3 +168,14 @@ def sales_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, lines, customers, products = tables(spark, data_dir, "sales_orders", "order_lines",
                                                 "shop_customers", "products")
     return sales.sales_integrity(orders, lines, customers, products)
+
+
+def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned share of the distinct orders containing each product (SKU-level return hot spots)."""
+    lines, orders, products = tables(spark, data_dir, "order_lines", "sales_orders", "products")
+    return sales.return_rate_by(lines, orders, products, by="product_id")
+
+
+def mix_index_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share against customer share per customer region."""
+    return sales.mix_index(_fact(spark, data_dir), by="region")

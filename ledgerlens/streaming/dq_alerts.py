@@ -2,9 +2,11 @@
 
 No day is ever final: a row loaded ten days after its ship date (or a copy loaded later still)
 updates that day. Each micro-batch is reduced to one row per (ship date, shipment id) with its
-row count and rule-violation counts, stored under ``_keys/ship_date=D/batch_id=N``. Then only
-the days the batch touched are recomputed from their key rows and rewritten in the result table,
-partitioned by ship date, with dynamic partition overwrite. The score is the SQL profile of the
+row count and rule-violation counts, stored under ``_keys/ship_month=M/batch_id=N``. Then only
+the months the batch touched are recomputed from their key rows and rewritten in the result
+table, partitioned by ship month, with dynamic partition overwrite. Month partitions keep the
+file count low (a day partition per batch would make many tiny files) while a rewrite still
+touches only the recent part of the table. The score is the SQL profile of the
 batch scorecard, with duplicate keys counted within the day.
 """
 
@@ -31,7 +33,8 @@ def _key_rows(batch: DataFrame, batch_id: int) -> DataFrame:
     dated = batch.where(F.col("ship_date").isNotNull()).withColumn("ship_date", F.col("ship_date").cast("date"))
     counts: list[Column] = [F.count(F.lit(1)).alias("rows")]
     counts += [count_where(rule()).alias(name) for name, rule in RULES.items()]
-    return dated.groupBy("ship_date", "shipment_id").agg(*counts).withColumn("batch_id", F.lit(batch_id))
+    return (dated.groupBy("ship_date", "shipment_id").agg(*counts)
+            .withColumns({"ship_month": F.trunc("ship_date", "month"), "batch_id": F.lit(batch_id)}))
 
 
 def score_days(keys: DataFrame, threshold: float = 95) -> DataFrame:
@@ -52,16 +55,17 @@ def _update_days(out_dir: str, threshold: float):
         spark = batch.sparkSession
         keys = _key_rows(batch, batch_id).persist()
         try:
-            # Days touched by this batch: at most the calendar days present in one micro-batch.
-            days = [r.ship_date for r in keys.select("ship_date").distinct().collect()]
-            if not days:
+            # Months touched by this batch: bounded by the calendar, never by the data volume.
+            months = [r.ship_month for r in keys.select("ship_month").distinct().collect()]
+            if not months:
                 return
-            (keys.repartition("ship_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ship_date", "batch_id").parquet(f"{out_dir}/_keys"))
+            (keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ship_month", "batch_id").parquet(f"{out_dir}/_keys"))
             history = (spark.read.parquet(f"{out_dir}/_keys")
-                       .where(F.col("ship_date").isin(days) & (F.col("batch_id") <= batch_id)))
-            (score_days(history, threshold).repartition("ship_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ship_date").parquet(f"{out_dir}/alerts"))
+                       .where(F.col("ship_month").isin(months) & (F.col("batch_id") <= batch_id)))
+            scores = score_days(history, threshold).withColumn("ship_month", F.trunc("ship_date", "month"))
+            (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ship_month").parquet(f"{out_dir}/alerts"))
         finally:
             keys.unpersist()
     return apply
