@@ -69,10 +69,11 @@ def _lines_of_orders(lines: DataFrame, products: DataFrame, order_rows: DataFram
     Line copies share their ``order_id``, so removing them after the join reuses the join's
     partitioning on ``order_id`` instead of shuffling the line table a second time.
     """
-    joined = _priced(lines, products).join(order_rows, "order_id", "inner")
-    # Copies are whole-row equal, so a keys-only distinct removes them with a hash aggregate;
-    # the join's partitioning on order_id already clusters every copy together.
-    return joined.distinct()
+    # Copies are whole-row equal, so a keys-only distinct on the narrow line rows removes them with
+    # a hash aggregate; the join's partitioning on order_id already clusters every copy together.
+    # Pricing comes after, against the broadcast catalogue.
+    raw = lines.select("order_item_id", "order_id", "product_id", "quantity")
+    return _priced(raw.join(order_rows, "order_id", "inner").distinct(), products)
 
 
 def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
