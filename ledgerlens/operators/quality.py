@@ -5,7 +5,7 @@ so all of them cost one scan. Duplicate rules need the rows per ``shipment_id``:
 count (combined map-side, so a hot key never sits whole in one task), and "is this the first copy"
 is a join against each key's smallest ``ingest_seq`` rather than a window over the key's rows.
 
-Three scoring profiles exist because the dashboards disagreed on the definition:
+Three scoring profiles are offered, as the score is reported in three ways:
 
 * ``sql``: six scored rules, duplicate *keys*, a NULL carrier passes, 3 places;
 * ``dashboard``: extra duplicate *rows*, a NULL carrier fails, unrounded;

@@ -134,7 +134,7 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segments_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments from quantile scores under the notebook's Promising rule."""
+    """Segments from quantile scores under the 'notebook' rules (r=1 with f<=2 is Promising)."""
     return retention.rfm_segments(retention.rfm_scores_quantile(_tx(spark, data_dir)), rules="notebook")
 
 

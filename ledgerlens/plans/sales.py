@@ -38,7 +38,7 @@ def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_order_value_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average revenue per non-cancelled order (the published dashboard figure)."""
+    """Average revenue per non-cancelled order (the figure on the sales dashboard tile)."""
     lines, orders, products = tables(spark, data_dir, "order_lines", "sales_orders", "products")
     return sales.average_order_value(lines, orders, products, basis="net")
 

@@ -220,7 +220,7 @@ def _feed_row(seq, sid, carrier="DHL", delivery=TS(2024, 1, 5), cost="10.00", ci
             Decimal("1.00"), Decimal("3.00"), Decimal("4.00"), Decimal(cost), "On-time", seq, TS(2024, 1, 3))
 
 
-def test_score_profiles_disagree_as_documented(spark):
+def test_score_profiles_count_differently(spark):
     rows = [_feed_row(1, "K"), _feed_row(2, "K"), _feed_row(3, "K"), _feed_row(4, "N", carrier=None),
             _feed_row(5, "M", delivery=None)] + [_feed_row(5 + i, f"X{i}") for i in range(1, 6)]
     feed = frame(spark, schemas.SHIPMENT_FEED, rows)
