@@ -377,21 +377,29 @@ def fill_calendar_daily_revenue(fact: DataFrame) -> DataFrame:
 def sales_integrity(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Six integrity counts over stored rows, repeats included.
 
-    Each table is scanned once: orders meet the customer keys, lines meet the product catalogue and
-    the distinct order keys, and every rule is a conditional count in one aggregation.
+    NULL keys are counted directly and never join: in a join all NULL keys would hash to one
+    partition. Only non-NULL keys meet the parent keys, through anti joins; the product lookup is
+    against the (broadcast) catalogue; every other rule is a conditional count.
     """
-    cust_keys = customers.select("customer_id", F.lit(True).alias("_known_customer")).distinct()
-    order_checks = (orders.join(cust_keys, "customer_id", "left")
-                    .agg(count_where(F.col("_known_customer").isNull()).alias("orphan_customer"),
-                         (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("duplicate_order_id")))
+    cust_keys = customers.select("customer_id").distinct()
+    orphan_customers = orders.where(F.col("customer_id").isNotNull()).join(cust_keys, "customer_id", "left_anti")
+    order_checks = orders.agg(
+        count_where(F.col("customer_id").isNull()).alias("_null_customer"),
+        (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("duplicate_order_id")
+    ).withColumn("_orphans", orphan_customers.select(F.count(F.lit(1))).scalar()).select(
+        (F.col("_null_customer") + F.col("_orphans")).alias("orphan_customer"), "duplicate_order_id")
     prod = products.select("product_id", "unit_price", F.lit(True).alias("_known_product"))
-    order_keys = orders.select("order_id", F.lit(True).alias("_known_order")).distinct()
-    line_checks = (lines.join(prod, "product_id", "left").join(order_keys, "order_id", "left")
+    order_keys = orders.select("order_id").distinct()
+    orphan_lines = lines.where(F.col("order_id").isNotNull()).join(order_keys, "order_id", "left_anti")
+    line_checks = (lines.join(prod, "product_id", "left")
                    .agg(count_where(F.col("_known_product").isNull()).alias("orphan_product"),
-                        count_where(F.col("_known_order").isNull()).alias("orphan_order"),
+                        count_where(F.col("order_id").isNull()).alias("_null_order"),
                         count_where(F.col("quantity") <= 0).alias("non_positive_quantity"),
                         count_where(F.col("_known_product") & (F.col("quantity") * F.col("unit_price") < 0))
-                        .alias("negative_revenue")))
+                        .alias("negative_revenue"))
+                   .withColumn("_orphans", orphan_lines.select(F.count(F.lit(1))).scalar())
+                   .select("orphan_product", (F.col("_null_order") + F.col("_orphans")).alias("orphan_order"),
+                           "non_positive_quantity", "negative_revenue"))
     order_part = order_checks.select([F.col(c).cast("bigint").alias(c) for c in order_checks.columns])
     line_part = line_checks.select([F.col(c).cast("bigint").alias(c) for c in line_checks.columns])
     return (order_part.unpivot([], order_part.columns, "check", "violations")

@@ -18,17 +18,16 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one landing table with its declared schema.
 
-    Parquet binds columns by name; for CSV the header is read and columns are selected by name and
-    cast, so a file whose columns come in another order still lands correctly. An empty CSV field is
-    NULL.
+    Parquet binds columns by name. CSV (a folder of headed files, as ``sources.csv.write_csv`` writes
+    them under ``<data_dir>/<table>``) is read as text, and columns are selected by header name and
+    cast, so a file whose columns come in another order still lands correctly; an empty field is NULL.
     """
     schema = TABLE_SCHEMAS[table]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(table_path(data_dir, table))
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .csv(f"{data_dir.rstrip('/')}/{table}.csv"))
-        return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        from ledgerlens.sources.csv import read_csv
+        return read_csv(spark, f"{data_dir.rstrip('/')}/{table}", schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
