@@ -8,7 +8,7 @@ from decimal import Decimal
 from conftest import data_root
 from ledgerlens.sources import schemas
 from ledgerlens.sources.csv import multiset_comparison, read_csv, write_csv
-from ledgerlens.sources.tables import load_tables, register_tables, table_profile
+from ledgerlens.sources.tables import load_tables, read_table, register_tables, table_profile
 
 
 def test_csv_round_trip_keeps_nulls_blanks_quotes_and_newlines(spark):
@@ -54,3 +54,13 @@ def test_registered_tables_answer_sql(spark):
     assert spark.sql("SELECT count(*) AS n FROM sales_orders").first().n == tables["sales_orders"].count()
     profile = {r.table: r for r in table_profile(tables).collect()}
     assert profile["products"].min_date is None and profile["shipment_feed"].columns == 17
+
+
+def test_read_table_from_csv_folder(spark):
+    tables = load_tables(spark, os.path.join(data_root(), "odd"), ["sales_orders", "shipment_feed"])
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    for name, df in tables.items():
+        write_csv(df, f"{folder}/{name}")
+        back = read_table(spark, folder, name, fmt="csv")
+        assert back.schema == df.schema
+        assert multiset_comparison(df, back).first().equal
