@@ -177,12 +177,12 @@ def on_time_excluding(shipments: DataFrame, by: str = "warehouse_id") -> DataFra
                       .alias("on_time_pct_without"), pct(tot_k, tot_n).alias("overall_on_time_pct"))
 
 
-def failure_hotspots(shipments: DataFrame) -> DataFrame:
-    """Failure rate and share of all failures per (warehouse, carrier) pair."""
-    per = shipments.groupBy("warehouse_id", "carrier").agg(
+def failure_hotspots(shipments: DataFrame, by: tuple[str, str] = ("warehouse_id", "carrier")) -> DataFrame:
+    """Failure rate and share of all failures per pair of attributes (warehouse and carrier by default)."""
+    per = shipments.groupBy(*by).agg(
         F.count(F.lit(1)).alias("shipments"), count_where(F.col("status") == FAILED).alias("failed"))
     total_failed = F.sum("failed").over(Window.partitionBy())  # over the pairs
-    return per.select("warehouse_id", "carrier", "shipments", "failed",
+    return per.select(*by, "shipments", "failed",
                       pct("failed", "shipments").alias("failure_rate_pct"),
                       pct("failed", total_failed).alias("share_of_failures_pct"))
 

@@ -108,6 +108,12 @@ def dq_freshness(feed: DataFrame, hours: int = 24) -> DataFrame:
                       pct("late_rows", "_rows", 3).alias("late_arrival_pct"))
 
 
+def dq_freshness_by(feed: DataFrame, by: str = "carrier", hours: int = 24) -> DataFrame:
+    """Late-loaded rows and their share per group of the feed (NULL is its own group), 3 places."""
+    return (feed.groupBy(by).agg(F.count(F.lit(1)).alias("rows_total"), count_where(late_arrival(hours)).alias("late_rows"))
+            .withColumn("late_arrival_pct", pct("late_rows", "rows_total", 3)))
+
+
 PROFILES = {
     # profile: (columns in order, NULL carrier fails, duplicate count column, score places)
     "sql": (["rows_total", "missing_order_date", "missing_warehouse_city", "missing_delivery_date",

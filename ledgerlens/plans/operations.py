@@ -84,6 +84,11 @@ def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.failure_hotspots(_ships(spark, data_dir))
 
 
+def failure_hotspots_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rate and share of failures per warehouse and product line."""
+    return operations.failure_hotspots(_ships(spark, data_dir), by=("warehouse_id", "product_line"))
+
+
 def lead_time_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead-time spread per region."""
     return operations.lead_time_variability(_ships(spark, data_dir), by="region")

@@ -72,6 +72,11 @@ def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_freshness(_feed(spark, data_dir), hours=24)
 
 
+def dq_freshness_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-loaded feed rows per carrier as delivered in the feed."""
+    return quality.dq_freshness_by(_feed(spark, data_dir), by="carrier", hours=24)
+
+
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard under the SQL profile."""
     return quality.dq_scorecard(_feed(spark, data_dir), "sql")
