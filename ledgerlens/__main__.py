@@ -18,12 +18,15 @@ MODULES = (sources, sales, retention, operations, quality, marts)
 
 
 def available_jobs() -> dict:
-    """Every ``(spark, data_dir)`` job function of the plan modules, by name."""
+    """Every job function of the plan modules, by name: public, taking ``(spark, data_dir)`` and
+    nothing else that lacks a default."""
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if (fn.__module__ == module.__name__ and not name.startswith("_") and rest_optional
+                    and [p.name for p in params[:2]] == ["spark", "data_dir"]):
                 jobs[name] = fn
     return jobs
 
