@@ -102,7 +102,7 @@ def exact_median(values: DataFrame, value_col: str, tie_col: str) -> Column:
 def subscription_headline(tx: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Customers, revenue, mean and median LTV, and the last month's MRR and payers."""
     matched = matched_charges(tx, subscribers)
-    ltv = matched.groupBy("customer_id").agg(F.sum("amount").alias("ltv"))
+    ltv = materialize(matched.groupBy("customer_id").agg(F.sum("amount").alias("ltv")))  # read three times
     last_month = month_start(tx.select(F.max("transaction_date")).scalar())
     last = matched.where(month_start("transaction_date") == last_month).select(F.struct(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("mrr"),
@@ -273,7 +273,7 @@ def ltv_index(tx: DataFrame, subscribers: DataFrame, by: str = "acq_channel") ->
 
     Ratios of means are taken exactly: (s_g / n_g) / (S / N) = s_g N / (n_g S).
     """
-    ltv = customer_ltv(tx, subscribers, [by])
+    ltv = materialize(customer_ltv(tx, subscribers, [by]))  # read for the groups and the two totals
     groups = (ltv.groupBy(by).agg(F.sum("ltv").alias("s"), F.count(F.lit(1)).alias("n"))
               .withColumns({"_total_s": ltv.select(F.sum("ltv")).scalar(),
                             "_total_n": ltv.select(F.count(F.lit(1))).scalar()}))

@@ -8,7 +8,8 @@ joins by Spark's size threshold (no shuffle of the line table, and no skew from
 table is shuffled once, on ``order_id``, to meet its orders; de-duplication of lines reuses that
 partitioning. Aggregates are partial (map-side) before any shuffle, so a hot customer or product
 never lands whole in one task. Windows without ``partitionBy`` appear only on day- or month-grain
-aggregates, whose size is bounded by the calendar.
+aggregates, whose size is bounded by the calendar, or on one row per region or segment; customer
+rankings use the distributed global rank.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.metrics import count_where, month_start, pct, round_ratio
-from ledgerlens.functions.ranking import global_rank
+from ledgerlens.functions.ranking import global_rank, materialize
 
 CANCELLED = "Cancelled"
 COMPLETED = "Completed"
@@ -31,7 +32,7 @@ FACT_COLUMNS = ["order_item_id", "order_id", "order_date", "customer_id", "chann
                 "country", "region", "segment"]
 
 
-def _money_sum(col: str) -> F.Column:
+def _money_sum(col: str | F.Column) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY)
 
 
@@ -83,8 +84,8 @@ def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, custome
     shuffled only once, on ``order_id``.
     """
     net_orders = (orders.where(F.col("status") != CANCELLED)
-                  .join(customers.select("customer_id", "country", "region", "segment"), "customer_id", "inner")
-                  .dropDuplicates(["order_id"])
+                  .join(customers.select("customer_id", "country", "region", "segment"), "customer_id", "inner"))
+    net_orders = (unique_orders(net_orders)
                   .select("order_id", "order_date", "customer_id", "channel", "status", "country", "region",
                           "segment"))
     return _lines_of_orders(lines, products, net_orders).select(*FACT_COLUMNS)
@@ -253,9 +254,10 @@ def top_customers(fact: DataFrame, k: int = 20, basis: str = "completed") -> Dat
         rows = fact
     else:
         raise ValueError(f"basis must be 'completed' or 'net', not {basis!r}")
-    per_customer = rows.groupBy("customer_id", "country", "segment").agg(
-        F.sum("gross_revenue").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders"))
-    # Summed from the per-customer aggregate, whose shuffle the scalar subquery shares.
+    # The per-customer aggregate feeds both the top k and the total: checkpointed once, so the
+    # fact is built once, and the total is a cheap pass over one row per customer.
+    per_customer = materialize(rows.groupBy("customer_id", "country", "segment").agg(
+        F.sum("gross_revenue").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders")))
     total = per_customer.select(F.sum("revenue")).scalar()
     return (per_customer.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(k)
             .withColumn("_total", total)
