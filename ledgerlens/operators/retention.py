@@ -59,11 +59,11 @@ def billing_schedule(tx: DataFrame, subscribers: DataFrame) -> DataFrame:
     latest charge in the table are dropped; subscribers who never paid get no rows.
     """
     latest = tx.select(F.max("transaction_date")).scalar()
-    last = (matched_charges(tx, subscribers).groupBy("customer_id")
+    attrs = ["signup_date", "plan", "monthly_price"]
+    last = (matched_charges(tx, subscribers, attrs).groupBy("customer_id", *attrs)
             .agg(F.max("transaction_date").alias("last_tx")))
-    subs = subscribers.select("customer_id", "signup_date", "plan", "monthly_price")
     n = month_diff("last_tx", "signup_date") + 1
-    months = subs.join(last, "customer_id").where(n >= 1).select(
+    months = last.where(n >= 1).select(
         "customer_id", "signup_date", "plan", "monthly_price", F.explode(F.sequence(F.lit(0), n - 1)).alias("m"))
     return (months.select("customer_id", F.add_months("signup_date", F.col("m")).alias("transaction_date"),
                           "plan", F.col("monthly_price").alias("amount"))
@@ -167,6 +167,7 @@ def cohort_retention(tx: DataFrame, subscribers: DataFrame, cohort_by: str = "si
 
 def cohort_matrix(retention: DataFrame, last: int = 18, max_index: int = 12) -> DataFrame:
     """Retention of the ``last`` latest cohorts pivoted to columns m0..m``max_index``."""
+    retention = materialize(retention)  # one row per (cohort, month index), read twice
     latest = retention.select("cohort_month").distinct().orderBy(F.col("cohort_month").desc()).limit(last)
     cells = retention.join(latest, "cohort_month", "left_semi")
     wide = (cells.groupBy("cohort_month").pivot("month_index", list(range(max_index + 1)))
@@ -183,10 +184,13 @@ def retention_curve(tx: DataFrame, subscribers: DataFrame, max_index: int = 18,
     only cohorts with payers at that index are averaged.
     """
     as_of = month_start(tx.select(F.max("transaction_date")).scalar())
-    cells = cohort_retention(tx, subscribers, "signup")
+    # The cells are small (one row per cohort and month index) and are filtered on the as-of month;
+    # checkpointing them with that month as a column keeps the scalar from being re-planned in
+    # every pushed-down filter.
+    cells = materialize(cohort_retention(tx, subscribers, "signup").withColumn("_as_of", as_of))
     if fill_zero:
-        sizes = (subscribers.groupBy(month_start("signup_date").alias("cohort_month"))
-                 .agg(F.count(F.lit(1)).alias("cohort_size")).withColumn("_as_of", as_of))
+        sizes = materialize(subscribers.groupBy(month_start("signup_date").alias("cohort_month"))
+                            .agg(F.count(F.lit(1)).alias("cohort_size")).withColumn("_as_of", as_of))
         age = month_diff("_as_of", "cohort_month")
         grid = sizes.where((F.col("cohort_size") > 0) & (age >= 0)).select(
             "cohort_month", "cohort_size",
@@ -195,7 +199,7 @@ def retention_curve(tx: DataFrame, subscribers: DataFrame, max_index: int = 18,
                              ["cohort_month", "month_index"], "left")
         ratio = _fine_ratio(F.coalesce("customers", F.lit(0)), "cohort_size", 100)
     else:
-        measured = cells.withColumn("_as_of", as_of).where(
+        measured = cells.where(
             (F.col("month_index") >= 0) & (F.col("month_index") <= max_index)
             & (month_diff("_as_of", "cohort_month") >= F.col("month_index")))
         ratio = _fine_ratio("customers", "cohort_size", 100)

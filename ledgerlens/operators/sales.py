@@ -176,8 +176,9 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 
 def yoy_growth(fact: DataFrame) -> DataFrame:
     """Monthly revenue against the same calendar month one year earlier (a left self-join)."""
-    monthly = fact.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
-        F.sum("gross_revenue").cast(MONEY).alias("revenue"))
+    # One row per month, read by both sides of the self-join: checkpointed so the fact is built once.
+    monthly = materialize(fact.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+                          .agg(F.sum("gross_revenue").cast(MONEY).alias("revenue")))
     earlier = monthly.select((F.col("year") + 1).alias("year"), "month",
                              F.col("revenue").alias("prev_year_revenue"))
     return (monthly.join(earlier, ["year", "month"], "left")
@@ -367,8 +368,9 @@ def return_rate_by(lines: DataFrame, orders: DataFrame, products: DataFrame, by:
 
 def fill_calendar_daily_revenue(fact: DataFrame) -> DataFrame:
     """Gap-free daily revenue and order counts from the first to the last sales day."""
-    daily = fact.groupBy(F.col("order_date").alias("date")).agg(
-        F.sum("gross_revenue").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    # One row per sales day, read for the date span and for the join: checkpointed, so the fact is built once.
+    daily = materialize(fact.groupBy(F.col("order_date").alias("date")).agg(
+        F.sum("gross_revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")))
     span = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
     return (calendar.join(daily, "date", "left")
