@@ -32,3 +32,18 @@ def test_status_filter_reaches_the_scan(spark):
     df = retention.billing_schedule(spark, os.path.join(data_root(), "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "isnotnull(customer_id" in plan
+
+
+def test_line_table_is_shuffled_once_and_catalogue_is_broadcast(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(100 * 1024))  # only the small dimension tables qualify, as at scale
+    try:
+        df = sales.sales_fact(spark, os.path.join(data_root(), "sf0.01"))
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert "hashpartitioning(order_item_id" not in plan  # copies are removed without a shuffle of their own
+    assert plan.count("hashpartitioning(order_id") == 2  # lines once, orders once, both on order_id
