@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.csv import read_csv
+from ledgerlens.sources.csv import read_csv, write_csv
 from ledgerlens.sources.schemas import DATE_COLUMNS, TABLE_SCHEMAS
 
 
@@ -31,6 +31,28 @@ def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parqu
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def write_table(df: DataFrame, data_dir: str, table: str, fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as landing table ``table`` under ``data_dir``, replacing earlier output.
+
+    Parquet goes to ``<data_dir>/<table>.parquet`` (optionally partitioned, e.g. by month, so later
+    reads prune by date); CSV goes to the ``<data_dir>/<table>`` folder that ``read_table`` reads.
+    Returns the path written.
+    """
+    if fmt == "parquet":
+        path = table_path(data_dir, table)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+    if fmt == "csv":
+        path = f"{data_dir.rstrip('/')}/{table}"
+        write_csv(df, path)
+        return path
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
 def load_tables(spark: SparkSession, data_dir: str, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """Read several landing tables (all nine by default) into a name -> DataFrame dict."""
     names = list(tables) if tables is not None else list(TABLE_SCHEMAS)

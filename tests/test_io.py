@@ -8,7 +8,7 @@ from decimal import Decimal
 from conftest import data_root
 from ledgerlens.sources import schemas
 from ledgerlens.sources.csv import multiset_comparison, read_csv, write_csv
-from ledgerlens.sources.tables import load_tables, read_table, register_tables, table_profile
+from ledgerlens.sources.tables import load_tables, read_table, register_tables, table_profile, write_table
 
 
 def test_csv_round_trip_keeps_nulls_blanks_quotes_and_newlines(spark):
@@ -64,3 +64,12 @@ def test_read_table_from_csv_folder(spark):
         back = read_table(spark, folder, name, fmt="csv")
         assert back.schema == df.schema
         assert multiset_comparison(df, back).first().equal
+
+
+def test_write_table_round_trips_both_formats(spark):
+    orders = load_tables(spark, os.path.join(data_root(), "odd"), ["sales_orders"])["sales_orders"]
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    write_table(orders, folder, "sales_orders")
+    assert multiset_comparison(orders, read_table(spark, folder, "sales_orders")).first().equal
+    write_table(orders, folder, "sales_orders", fmt="csv")
+    assert multiset_comparison(orders, read_table(spark, folder, "sales_orders", fmt="csv")).first().equal
