@@ -136,8 +136,9 @@ def approx_median_ltv(tx: DataFrame, subscribers: DataFrame, accuracy: int = 100
                    F.percentile_approx("ltv", 0.5, accuracy).cast("double").alias("median_ltv_estimate"))
 
 
-def _cohorts(tx: DataFrame, subscribers: DataFrame, cohort_by: str) -> tuple[DataFrame, DataFrame]:
-    """(activity, sizes): distinct (customer, cohort_month, month) and subscribers per cohort."""
+def _cohorts(tx: DataFrame, subscribers: DataFrame, cohort_by: str) -> tuple[DataFrame, DataFrame | None]:
+    """(activity, sizes): distinct (customer, cohort_month, month) and subscribers per cohort (sizes
+    are None for first-payment cohorts, whose sizes are their month-0 cells)."""
     charges = matched_charges(tx, subscribers, ["signup_date"])
     if cohort_by == "signup":
         activity = charges.select("customer_id", month_start("signup_date").alias("cohort_month"),
@@ -148,18 +149,24 @@ def _cohorts(tx: DataFrame, subscribers: DataFrame, cohort_by: str) -> tuple[Dat
         active = charges.select("customer_id", month_start("transaction_date").alias("month")).distinct()
         first = Window.partitionBy("customer_id")  # at most one row per month of a customer's history
         activity = active.withColumn("cohort_month", F.min("month").over(first))
-        sizes = (activity.where(F.col("month") == F.col("cohort_month"))
-                 .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size")))
+        sizes = None  # the month-0 cells, taken in cohort_retention
     else:
         raise ValueError(f"cohort_by must be 'signup' or 'first_payment', not {cohort_by!r}")
     return activity, sizes
 
 
 def cohort_retention(tx: DataFrame, subscribers: DataFrame, cohort_by: str = "signup") -> DataFrame:
-    """Distinct payers per (cohort, months since cohort start) and their share of the cohort."""
+    """Distinct payers per (cohort, months since cohort start) and their share of the cohort.
+
+    For first-payment cohorts every member pays in month 0, so the cohort sizes are the month-0
+    cells: the small cell table is checkpointed and read twice instead of the activity rows.
+    """
     activity, sizes = _cohorts(tx, subscribers, cohort_by)
     cells = (activity.groupBy("cohort_month", month_diff("month", "cohort_month").alias("month_index"))
              .agg(F.count(F.lit(1)).alias("customers")))
+    if cohort_by == "first_payment":
+        cells = materialize(cells)
+        sizes = cells.where(F.col("month_index") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
     return (cells.join(sizes, "cohort_month")
             .select("cohort_month", "month_index", "customers", "cohort_size",
                     pct("customers", "cohort_size").alias("retention_pct")))
