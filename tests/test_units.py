@@ -239,3 +239,24 @@ def test_first_copy_wins_even_when_rejected(spark):
     assert reasons == {1: "negative_cost", 2: "duplicate", 3: "unknown_carrier", 4: "missing_field"}
     again = quality.clean_shipments(quality.clean_shipments(feed))
     assert again.exceptAll(quality.clean_shipments(feed)).count() == 0
+
+
+def test_customer_status_boundary_at_sixty_days(spark):
+    subs = frame(spark, schemas.SUBSCRIBERS, [(c, D(2024, 1, 1), "DE", "Organic", "Pro", Decimal("49.00")) for c in "ABC"])
+    tx = _tx(spark, [("A", D(2024, 5, 1)), ("B", D(2024, 3, 2)), ("C", D(2024, 3, 1)), ("Z", D(2024, 1, 1))])
+    status = {r.customer_id: r.status for r in retention.customer_summary(tx, subs, active_days=60).collect()}
+    assert status == {"A": "Active", "B": "Active", "C": "Churned"}  # 2024-03-02 is exactly 60 days before 05-01
+
+
+def test_funnel_rates_from_published_counts(spark):
+    funnel = frame(spark, schemas.DAILY_FUNNEL, [(D(2024, 1, 1), "Web", 274819, 62867, 34177, 11954),
+                                                 (D(2024, 1, 1), "Web", 274819, 62867, 34177, 11954)])  # a copy
+    row = one(sales.channel_funnel(funnel))
+    assert (row.atc_rate_pct, row.checkout_rate_pct, row.purchase_rate_pct, row.overall_conv_pct) == (
+        22.88, 54.36, 34.98, 4.35)
+
+
+def test_dq_score_from_published_violations(spark):
+    violations = 927 + 597 + 468 + 300 + 150 + 128
+    row = one(spark.range(1).select(pct(F.lit(30150 - violations), F.lit(30150), 3).alias("s")))
+    assert row.s == 91.476
