@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import operations
+from ledgerlens.operators.sales import kpi_long
 from ledgerlens.plans.common import tables
 
 
@@ -97,3 +98,8 @@ def lead_time_variability(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly on-time rate against the 90% target."""
     return operations.weekly_on_time(_ships(spark, data_dir), target=90)
+
+
+def operations_kpi_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fulfilment headline KPIs as (metric, value) rows."""
+    return kpi_long(operations.operations_headline(_ships(spark, data_dir)))

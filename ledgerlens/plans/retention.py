@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import retention
+from ledgerlens.operators.sales import kpi_long
 from ledgerlens.plans.common import tables
 
 
@@ -146,3 +147,8 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One charge per known subscriber and month."""
     return retention.clean_transactions(*_both(spark, data_dir))
+
+
+def subscription_kpi_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscription headline KPIs as (metric, value) rows."""
+    return kpi_long(retention.subscription_headline(*_both(spark, data_dir)))
