@@ -199,5 +199,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = materialize(with_statistics(docs.select("doc_id", "text"))
                            .select(F.struct("row.doc_id").alias("row"), "stats"))
     rules = learn_from_labels(measured, labels)
-    judged = with_statistics(docs)
-    return judged.where(~base_failed(F.col("stats")) & ~_any(rules, features(F.col("stats")))).select("row.*")
+    good = ~base_failed(F.col("stats")) & ~_any(rules, features(F.col("stats")))
+    # Always true, but not deterministic: so the filter stays above the statistics instead of being pushed
+    # below them, where each mention of a count would compute it anew.
+    counted = F.monotonically_increasing_id() >= 0
+    return with_statistics(docs).select("row", (good & counted).alias("good")).where("good").select("row.*")
