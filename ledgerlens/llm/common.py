@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +37,18 @@ def rewritten(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared_file(path: str, write: bool = False) -> pa.NativeFile:
+    """Open a file of the shared folder from a task. ``path`` is a plain path or any URI that Arrow knows."""
+    uri = re.sub("^file:/+", "file:///", path)
+    store, name = fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), uri)
+    if not write:
+        return store.open_input_stream(name, compression=None)
+    store.create_dir(name.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(name, compression=None)
+
+
+def task_file(folder: str, suffix: str) -> str:
+    """A file name for the current task attempt: a repeated or speculative attempt writes a file of its own."""
+    return f"{folder}/part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}{suffix}"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (jaccard_join, language_profiles, merge_tokens, personal_data, quality_rules,
-                            source_mixing)
+from ledgerlens.llm import (hamming_search, jaccard_join, language_profiles, main_text, merge_tokens, personal_data,
+                            quality_rules, source_mixing, token_files, warc_archive)
 from ledgerlens.llm.common import read_corpus
 
 
@@ -30,6 +30,26 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         personal_data.joined(F.col("spans")).alias("spans"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record after a round trip through web archives that store repeated payloads once."""
+    chunks = warc_archive.read_archives(warc_archive.write_archives(read_corpus(spark, data_dir, "pages")))
+    return chunks.where("last").select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"),
+                                       "record_type", "refers_to")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_main_text(read_corpus(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the token files, and their checksum as read back."""
+    read = token_files.tokens_by_document(read_corpus(spark, data_dir, "documents"))
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.crc32("ids").alias("ids_crc32"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     encoded = merge_tokens.encode_documents(read_corpus(spark, data_dir, "documents"))
@@ -38,6 +58,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return hamming_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the learned quality rules keep it."""
     judged = quality_rules.judge_documents(read_corpus(spark, data_dir, "documents"),
