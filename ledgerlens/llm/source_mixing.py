@@ -89,7 +89,9 @@ def block_draws(targets: DataFrame, plan: MixPlan) -> DataFrame:
     lower = F.coalesce(F.lag("upper").over(Window.partitionBy("shard").orderBy("key")), F.lit(0))
     draws = counted.withColumn("upper", upper).withColumn("draws", F.col("upper") - lower)
     offset = F.sum("draws").over(Window.partitionBy("key").orderBy("shard")) - F.col("draws")
-    slots = (draws.withColumn("offset", offset).where("draws > 0")
+    # Few (source, shard) rows become many slots: deal the rows out before they grow.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = (draws.withColumn("offset", offset).where("draws > 0").repartition(tasks, "key", "shard")
              .select("key", "n_blocks", F.explode(F.sequence("offset", F.col("offset") + F.col("draws") - 1)).alias("slot"))
              .withColumn("turn", F.floor(F.col("slot") / F.col("n_blocks")))
              .where(F.col("turn") < plan.max_repeats))  # a draw past the last turn stays an empty slot
@@ -132,13 +134,13 @@ def mixed_blocks(docs: DataFrame, plan: MixPlan, *carry: str) -> DataFrame:
     pieces = (placed.where("size > 0")
               .select("n", "key", "start", end.alias("end"),
                       F.explode(F.sequence(F.floor(F.col("start") / b), F.floor((end - 1) / b))).alias("block"))
-              .join(block_draws(targets, plan), ["key", "block"])
+              .join(block_draws(targets, plan).hint("merge"), ["key", "block"])  # grows with the data: no broadcast
               .select("n", F.struct((F.greatest("start", F.col("block") * b) - F.col("start")).alias("first"),
                                     (F.least("end", (F.col("block") + 1) * b)
                                      - F.greatest("start", F.col("block") * b)).alias("words"), "times").alias("part"))
               .groupBy("n").agg(F.sort_array(F.collect_list("part")).alias("parts")))
     nothing = F.array().cast("array<struct<first:bigint,words:bigint,times:bigint>>")
-    return (whole.join(pieces, "n", "left").join(targets.select("key", "source_size", "target"), "key")
+    return (whole.join(pieces.hint("merge"), "n", "left").join(targets.select("key", "source_size", "target"), "key")
             .select("row", "size", "source_size", "target", F.coalesce("parts", nothing).alias("parts")))
 
 
