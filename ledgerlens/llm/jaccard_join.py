@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.ranking import materialize
 from ledgerlens.llm.common import rewritten
@@ -30,11 +31,11 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.shingles import overlap, shingle_sets
 
 #: A shingle seen this often in one batch of rows counts as frequent. Only the order of the lists depends on it.
-FREQUENT_IN_BATCH = 8
+FREQUENT_IN_BATCH = 3
 #: Frequent shingles whose order is kept; the rest is ordered by hash, which costs time but no result.
 MAX_FREQUENT = 500_000
 #: Documents per short list from which they meet through components instead of pair by pair.
-LONG_LIST = 64
+LONG_LIST = 16
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -97,6 +98,28 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, same_as long, short array<long>"), "short-lists")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, bits: int = 1 << 27) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) whose doc_id is in ``ids``.
+
+    A hashed bitmap of fixed size removes most other rows where they are read, so their texts are never
+    shuffled; the join then decides exactly. A full bitmap would only remove fewer.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    marks = ids.select(place.alias("place")).select(
+        F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit"))
+    found = marks.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf(T.BooleanType())
+    def likely(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return docs.where("doc_id is not null").where(likely(place)).join(ids, "doc_id", "left_semi")
+
+
 def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough, compared shingle by shingle."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,13 +142,15 @@ def _meetings(left: DataFrame, right: DataFrame, percent: int, every_list: bool)
 
     ``p`` counts a document's shingles before the shared one. After a shared list, the document with fewer
     shingles left bounds what can follow. Before it, the pair has met as often as counted if ``left`` and
-    ``right`` have ``every_list``; otherwise the smaller ``p`` bounds it.
+    ``right`` have ``every_list`` (then each pair is met from one side only, which halves the rows);
+    otherwise the smaller ``p`` bounds it.
     """
     r = right.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "p", "part")))
     after = lambda p, q: F.least(F.col("n") - p, F.col("n_b") - q)
-    most = (F.count_distinct("gram") - 1 + after(F.max("p"), F.max("p_b")) if every_list
+    most = (F.count("*") - 1 + after(F.max("p"), F.max("p_b")) if every_list
             else F.min(F.least("p", "p_b") + after(F.col("p"), F.col("p_b"))))
-    return (left.join(r, "gram").where((F.col("part") != F.col("part_b"))
+    apart = F.col("part") < F.col("part_b") if every_list else F.col("part") != F.col("part_b")
+    return (left.join(r, "gram").where(apart
                                        & (100 * F.col("n") >= percent * F.col("n_b"))
                                        & (100 * F.col("n_b") >= percent * F.col("n")))
             .groupBy("doc_id", "n", "doc_id_b", "n_b").agg(most.alias("most"))
@@ -144,16 +169,20 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     described = short_lists(docs, size, percent)
     lists = (described.where(F.col("short").isNotNull())
              .select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("short").alias("p", "gram")))
-    sizes = lists.groupBy("gram").agg(F.count("*").alias("docs"), F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = rewritten(lists.join(sizes.where("hub < last"), "gram").drop("last"), "shared-lists")
+    sizes = lists.groupBy("gram").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "n", "p")).alias("hub"),
+                                         F.max("doc_id").alias("last"))
+    shared = rewritten(lists.join(sizes.where("hub.doc_id < last"), "gram").drop("last"), "shared-lists")
     long = shared.where(F.col("docs") > LONG_LIST)
     short = shared.where(F.col("docs") <= LONG_LIST).withColumn("part", F.col("doc_id"))
+    most = F.least("p", "hub.p") + F.least(F.col("n") - F.col("p"), F.col("hub.n") - F.col("hub.p"))
+    to_hub = long.where((F.col("doc_id") != F.col("hub.doc_id"))
+                        & ((100 + percent) * most >= percent * (F.col("n") + F.col("hub.n"))))
     pairs = materialize(_meetings(short, short, percent, every_list=True)
-                        .union(long.where("doc_id <> hub").select(F.col("hub"), "doc_id")).distinct())
+                        .union(to_hub.select("hub.doc_id", "doc_id")).distinct())
     # Pairs that also share a long list may be missing here; they are met below, by component.
     # Every text that any comparison can need, fetched once.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(long.select("doc_id")).distinct()
-    texts = rewritten(docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi").distinct(), "texts")
+    texts = rewritten(with_ids(docs.select(F.col("doc_id").cast("long"), "text"), needed), "texts")
     links = materialize(linked(pairs, texts, size, percent)
                         .union(described.where("same_as is not null").select("same_as", "doc_id")))
     groups = connected_components(links)
