@@ -39,10 +39,12 @@ _ODD = re.compile("[" + "".join(map(chr, _PLAIN)) + "]")
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
+#: Domain endings that let plain words such as "ann at example dot org" count as an address.
+ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "us", "eu", "de", "fr", "es", "it", "nl", "ch", "at")
 _REWRITES = re.compile(
     r"(?P<at>\s{0,3}[(\[{<]\s{0,3}(?:at|@)\s{0,3}[)\]}>]\s{0,3})"
     r"|(?P<dot>\s{0,3}[(\[{<]\s{0,3}(?:dot|\.)\s{0,3}[)\]}>]\s{0,3})"
-    r"|(?P<words>(?<=[a-z0-9]) at (?=[a-z0-9-]{1,63} dot [a-z]))"
+    rf"|(?P<words>(?<=[a-z0-9]) at (?=(?:[a-z0-9-]{{1,63}} dot ){{1,5}}(?:{'|'.join(ENDINGS)})\b))"
     r"|(?P<point>(?<=[a-z0-9]) dot (?=[a-z]))"
     rf"|(?P<digits>\b{_DIGIT}(?:[ -]{_DIGIT}){{3,}}\b)", re.IGNORECASE)
 _HINT = re.compile(rf"[(\[{{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[)\]}}>]| dot |\b{_DIGIT}[ -]{_DIGIT}\b", re.IGNORECASE)
