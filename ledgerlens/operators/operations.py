@@ -110,10 +110,11 @@ def carrier_scorecard(shipments: DataFrame, cost_basis: str = "total") -> DataFr
             .orderBy(F.col("on_time_pct").desc(), F.col("carrier").asc()))
 
 
-def daily_sla_trend(shipments: DataFrame, days: int = 30, frame: str = "rows") -> DataFrame:
+def daily_sla_trend(shipments: DataFrame, days: int = 30, frame: str = "rows", min_periods: int = 1) -> DataFrame:
     """Daily on-time rate and a rolling rate as a ratio of sums (never a mean of daily rates).
 
-    ``frame='rows'`` rolls over the last ``days`` observed ship days; ``'days'`` over calendar days.
+    ``frame='rows'`` rolls over the last ``days`` observed ship days; ``'days'`` over calendar days. The
+    rolling rate is NULL until the frame holds ``min_periods`` observed days.
     """
     daily = (shipments.groupBy(F.col("ship_date").cast("date").alias("ship_date"))
              .agg(F.count(F.lit(1)).alias("shipments"), count_where(F.col("status") == ON_TIME).alias("_on_time")))
@@ -124,7 +125,8 @@ def daily_sla_trend(shipments: DataFrame, days: int = 30, frame: str = "rows") -
     else:
         raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")
     return daily.select("ship_date", "shipments", pct("_on_time", "shipments").alias("on_time_pct"),
-                        pct(F.sum("_on_time").over(window), F.sum("shipments").over(window))
+                        F.when(F.count(F.lit(1)).over(window) >= min_periods,
+                               pct(F.sum("_on_time").over(window), F.sum("shipments").over(window)))
                         .alias(f"rolling_{days}d_on_time_pct"))
 
 
@@ -139,7 +141,7 @@ def bottleneck_stages(shipments: DataFrame, ddof: int = 0, p: float = 0.95) -> D
     aggs = []
     for stage, col in stages.items():
         aggs += [_mean(col).alias(f"{stage}_avg"), round_half_up(stddev(col)).alias(f"{stage}_std"),
-                 round_half_up(F.percentile(col, p)).alias(f"{stage}_p")]
+                 round_half_up(F.round(F.percentile(col, p), 8)).alias(f"{stage}_p")]
     wide = shipments.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(f"{stage}_avg").alias("avg_days"),
                               F.col(f"{stage}_std").alias("stddev_days"), F.col(f"{stage}_p").alias("p95_days"))

@@ -14,6 +14,8 @@ Three scoring profiles are offered, as the score is reported in three ways:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,10 +97,10 @@ def dq_validity(feed: DataFrame, max_days: int = MAX_PLAUSIBLE_DAYS) -> DataFram
                     count_where(extreme_lead_time(max_days)).alias("extreme_lead_time"))
 
 
-def dq_referential(feed: DataFrame) -> DataFrame:
-    """Rows whose non-NULL carrier is not one of the known carriers."""
+def dq_referential(feed: DataFrame, allowed: Sequence[str] = tuple(KNOWN_CARRIERS)) -> DataFrame:
+    """Rows whose non-NULL carrier is not one of the ``allowed`` ones, compared exactly."""
     return feed.agg(F.lit("referential").alias("check_name"),
-                    count_where(unknown_carrier(null_fails=False)).alias("unknown_carrier_rows"))
+                    count_where(~F.col("carrier").isin(*allowed)).alias("unknown_carrier_rows"))
 
 
 def dq_freshness(feed: DataFrame, hours: int = 24) -> DataFrame:

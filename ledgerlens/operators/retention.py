@@ -253,7 +253,7 @@ def expected_lifetime(churn: DataFrame, months: int = 12) -> DataFrame:
     mean = recent.agg((F.sum(_fine_ratio("churned_customers", "active_in_prev_month")) / F.count(F.lit(1)))
                       .alias("_rate"))
     return mean.select(F.col("_rate").cast("double").alias("avg_churn_rate"),
-                       F.when(F.col("_rate") != 0, F.round(F.lit(1).cast("decimal(38,0)") / F.col("_rate"), 2))
+                       F.when(F.col("_rate") != 0, F.round(F.lit(1).cast("decimal(1,0)") / F.col("_rate").cast("decimal(19,18)"), 2))
                        .cast("double").alias("expected_lifetime_months"))
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,12 +79,19 @@ def _lines_of_orders(lines: DataFrame, products: DataFrame, order_rows: DataFram
     return _priced(raw.join(order_rows, "order_id", "inner").distinct(), products)
 
 
-def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame, *,
+               since: str | None = None, until: str | None = None, regions: Sequence[str] | None = None,
+               channels: Sequence[str] | None = None) -> DataFrame:
     """The net sales fact: priced lines of non-cancelled orders of known customers, with attributes.
 
     Orders meet customers first (orders are a third of the line count), so the line table is
-    shuffled only once, on ``order_id``.
+    shuffled only once, on ``order_id``. The optional filters (first and last order date, customer
+    regions, order channels) act before any join.
     """
+    for wanted, value in ((F.col("order_date") >= since, since), (F.col("order_date") <= until, until),
+                          (F.col("channel").isin(*channels or ()), channels)):
+        orders = orders if value is None else orders.where(wanted)
+    customers = customers if regions is None else customers.where(F.col("region").isin(*regions))
     net_orders = (orders.where(F.col("status") != CANCELLED)
                   .join(customers.select("customer_id", "country", "region", "segment"), "customer_id", "inner"))
     net_orders = (unique_orders(net_orders)
@@ -188,11 +197,15 @@ def yoy_growth(fact: DataFrame) -> DataFrame:
                     "yoy_growth_pct"))
 
 
-def trailing_revenue(fact: DataFrame, days: int = 30) -> DataFrame:
-    """Daily revenue with a trailing sum over the last ``days`` observed sales days (rows)."""
+def trailing_revenue(fact: DataFrame, days: int = 30, frame: str = "rows") -> DataFrame:
+    """Daily revenue with a trailing sum over the last ``days`` observed sales days, or calendar days.
+
+    ``frame`` is ``'rows'`` for observed days and ``'days'`` for calendar days.
+    """
     daily = fact.groupBy("order_date").agg(F.sum("gross_revenue").cast(MONEY).alias("revenue"))
-    frame = Window.orderBy("order_date").rowsBetween(-(days - 1), 0)
-    return daily.withColumn(f"revenue_trailing_{days}d", F.sum("revenue").over(frame).cast(MONEY))
+    window = {"rows": Window.orderBy("order_date").rowsBetween(-(days - 1), 0),
+              "days": Window.orderBy(F.unix_date("order_date")).rangeBetween(-(days - 1), 0)}[frame]
+    return daily.withColumn(f"revenue_trailing_{days}d", F.sum("revenue").over(window).cast(MONEY))
 
 
 def category_performance(fact: DataFrame) -> DataFrame:
@@ -343,12 +356,16 @@ def trailing_quarter_lift(monthly: DataFrame) -> DataFrame:
 
 
 def mix_index(fact: DataFrame, by: str = "segment") -> DataFrame:
-    """Revenue share against customer share per group (segment, region, ...); above 1 over-earns."""
-    grouped = fact.groupBy(by).agg(F.sum("gross_revenue").alias("revenue"),
-                                   F.count_distinct("customer_id").alias("customers"))
+    """Revenue share against customer share per group (segment, category, ...); above 1 over-earns.
+
+    A customer who buys in several groups counts in each, but once in the total.
+    """
     everything = Window.partitionBy()  # over the handful of group rows
-    tot_rev = F.sum("revenue").over(everything)
-    tot_cust = F.sum("customers").over(everything)  # each customer has exactly one group value
+    total = lambda c: F.max(F.when(F.col("_all") == 1, F.col(c))).over(everything)
+    grouped = (fact.rollup(by).agg(F.sum("gross_revenue").alias("revenue"), F.grouping(by).alias("_all"),
+                                   F.count_distinct("customer_id").alias("customers"))
+               .withColumns({"_revenue": total("revenue"), "_customers": total("customers")}).where("_all = 0"))
+    tot_rev, tot_cust = F.col("_revenue"), F.col("_customers")
     return grouped.select(
         by, pct("revenue", tot_rev).alias("revenue_share_pct"),
         pct("customers", tot_cust).alias("customer_share_pct"),
@@ -357,8 +374,9 @@ def mix_index(fact: DataFrame, by: str = "segment") -> DataFrame:
 
 
 def return_rate_by(lines: DataFrame, orders: DataFrame, products: DataFrame, by: str = "category") -> DataFrame:
-    """Returned share of the distinct orders containing each category (or product)."""
-    order_rows = orders.select("order_id", "status").distinct()
+    """Returned share of the distinct orders with lines, per category, product_id or month of the order."""
+    month = [month_start("order_date").alias("month")] if by == "month" else []
+    order_rows = orders.select("order_id", "status", *month).distinct()
     joined = _lines_of_orders(lines, products, order_rows)
     per_order = joined.select(by, "order_id", "status").distinct()
     return (per_order.groupBy(by).agg(F.count(F.lit(1)).alias("orders"),

@@ -179,3 +179,14 @@ def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_index_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue share against customer share per customer region."""
     return sales.mix_index(_fact(spark, data_dir), by="region")
+
+
+def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned share of the orders of each month, to watch returns over time."""
+    lines, orders, products = tables(spark, data_dir, "order_lines", "sales_orders", "products")
+    return sales.return_rate_by(lines, orders, products, by="month")
+
+
+def mix_index_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share of each product category against the share of customers who buy in it."""
+    return sales.mix_index(_fact(spark, data_dir), by="category")

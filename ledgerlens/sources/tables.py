@@ -41,7 +41,8 @@ def write_table(df: DataFrame, data_dir: str, table: str, fmt: str = "parquet",
     """
     if fmt == "parquet":
         path = table_path(data_dir, table)
-        writer = df.write.mode("overwrite")
+        # Static: a rerun replaces every partition, not just those that it writes.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
