@@ -3,15 +3,17 @@
 Two documents with shingle sets of n and m members are linked when the sets share at least T of them, where
 T follows from the similarity. The search is a T-occurrence query in the manner of DivideSkip: of a
 document's inverted lists, the T - 1 longest (its most frequent shingles) are set aside, because a partner
-must then still occur in one of the remaining short lists. Only the short lists are merged, by sorting on
-the shingle and counting how often two documents meet. The long lists are never merged: a pair that can
-still reach T is settled by binary probes of one document's sorted shingles in the other's.
-
-Very large groups of copies would meet in quadratically many pairs. Equal sets are reduced to one document
-per input partition first. In a short list with more than ``LONG_LIST`` documents, every document is compared
-with the list's smallest id only; after linked documents are joined into components, just the documents
-outside the list's largest component still meet the others. So no link between components is lost, and the
-work follows the number of documents, not of pairs.
+must then still occur in one of the remaining short lists. Only the short lists are merged, by joining on the
+shingle. The long lists are never merged: whether a pair reaches T is settled by binary probes of one
+document's sorted shingles in the other's.
+
+All documents order their shingles alike, the rarest first. So the first shingle that a pair shares bounds what
+can follow, and a meeting that leaves too few shingles on either side is dropped at once.
+
+Groups of copies would meet in quadratically many pairs. Equal sets are reduced to one document per input
+partition first. Then every document meets only the smallest id of each of its lists. After linked documents are
+joined into components, just the documents outside a list's largest component still meet the others. So no link
+between components is lost, while the copies of a group are not compared with each other.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +36,6 @@ from ledgerlens.llm.shingles import overlap, shingle_sets
 FREQUENT_IN_BATCH = 3
 #: Frequent shingles whose order is kept; the rest is ordered by hash, which costs time but no result.
 MAX_FREQUENT = 500_000
-#: Documents per short list from which they meet through components instead of pair by pair.
-LONG_LIST = 16
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -98,11 +98,11 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, same_as long, short array<long>"), "short-lists")
 
 
-def with_ids(docs: DataFrame, ids: DataFrame, bits: int = 1 << 27) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text) whose doc_id is in ``ids``.
+def likely_in(docs: DataFrame, ids: DataFrame, bits: int = 1 << 27) -> DataFrame:
+    """All rows of ``docs`` (doc_id, text) whose doc_id is in ``ids``, and few others.
 
     A hashed bitmap of fixed size removes most other rows where they are read, so their texts are never
-    shuffled; the join then decides exactly. A full bitmap would only remove fewer.
+    shuffled; a join by doc_id must follow. A full bitmap would only remove fewer.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
     marks = ids.select(place.alias("place")).select(
@@ -117,10 +117,10 @@ def with_ids(docs: DataFrame, ids: DataFrame, bits: int = 1 << 27) -> DataFrame:
         at = places.to_numpy(zero_copy_only=False)
         return pa.array((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
 
-    return docs.where("doc_id is not null").where(likely(place)).join(ids, "doc_id", "left_semi")
+    return docs.where("doc_id is not null").where(likely(place))
 
 
-def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough, compared shingle by shingle."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in _slices(b, 200)):
@@ -132,29 +132,35 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
                 keep.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
+    pairs = materialize(pairs)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    side = lambda k: likely_in(texts, pairs.select(F.col(k).alias("doc_id"))).select(
+        F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def _meetings(left: DataFrame, right: DataFrame, percent: int, every_list: bool) -> DataFrame:
-    """Pairs (a, b) of documents in different parts that share a list and may still reach the needed overlap.
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two documents can reach the needed overlap if the list they meet in is the first they share.
 
-    ``p`` counts a document's shingles before the shared one. After a shared list, the document with fewer
-    shingles left bounds what can follow. Before it, the pair has met as often as counted if ``left`` and
-    ``right`` have ``every_list`` (then each pair is met from one side only, which halves the rows);
-    otherwise the smaller ``p`` bounds it.
+    Each name with ``{}`` for ``n`` and ``p`` gives a document's number of shingles and how many come before.
     """
-    r = right.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "p", "part")))
-    after = lambda p, q: F.least(F.col("n") - p, F.col("n_b") - q)
-    most = (F.count("*") - 1 + after(F.max("p"), F.max("p_b")) if every_list
-            else F.min(F.least("p", "p_b") + after(F.col("p"), F.col("p_b"))))
-    apart = F.col("part") < F.col("part_b") if every_list else F.col("part") != F.col("part_b")
-    return (left.join(r, "gram").where(apart
-                                       & (100 * F.col("n") >= percent * F.col("n_b"))
-                                       & (100 * F.col("n_b") >= percent * F.col("n")))
-            .groupBy("doc_id", "n", "doc_id_b", "n_b").agg(most.alias("most"))
-            .where((100 + percent) * F.col("most") >= percent * (F.col("n") + F.col("n_b")))
+    n, p, m, q = (F.col(name.format(c)) for name in (one, other) for c in "np")
+    return (100 + percent) * F.least(n - p, m - q) >= percent * (n + m)
+
+
+def _outside_meetings(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components of ``groups`` that share a list and may still be linked."""
+    parts = rewritten(lists.join(groups, F.col("doc_id") == F.col("node"), "left")
+                      .select("gram", "doc_id", "n", "p", F.coalesce("component", "doc_id").alias("part")), "list-parts")
+    largest = (parts.groupBy("gram", "part").agg(F.count("*").alias("k")).groupBy("gram")
+               .agg(F.max(F.struct("k", "part")).alias("top"), F.count("*").alias("parts")))
+    still_open = rewritten(parts.join(largest.where("parts > 1"), "gram")
+                           .select("gram", "doc_id", "n", "p", "part", (F.col("part") != F.col("top.part")).alias("outside")),
+                           "open-lists")
+    other = still_open.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "p", "part", "outside")))
+    return (still_open.where("outside").join(other, "gram")
+            .where("part <> part_b and (not outside_b or doc_id < doc_id_b)").where(_may_link("{}", "{}_b", percent))
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
 
 
@@ -169,32 +175,15 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     described = short_lists(docs, size, percent)
     lists = (described.where(F.col("short").isNotNull())
              .select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("short").alias("p", "gram")))
-    sizes = lists.groupBy("gram").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "n", "p")).alias("hub"),
-                                         F.max("doc_id").alias("last"))
-    shared = rewritten(lists.join(sizes.where("hub.doc_id < last"), "gram").drop("last"), "shared-lists")
-    long = shared.where(F.col("docs") > LONG_LIST)
-    short = shared.where(F.col("docs") <= LONG_LIST).withColumn("part", F.col("doc_id"))
-    most = F.least("p", "hub.p") + F.least(F.col("n") - F.col("p"), F.col("hub.n") - F.col("hub.p"))
-    to_hub = long.where((F.col("doc_id") != F.col("hub.doc_id"))
-                        & ((100 + percent) * most >= percent * (F.col("n") + F.col("hub.n"))))
-    pairs = materialize(_meetings(short, short, percent, every_list=True)
-                        .union(to_hub.select("hub.doc_id", "doc_id")).distinct())
-    # Pairs that also share a long list may be missing here; they are met below, by component.
-    # Every text that any comparison can need, fetched once.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(long.select("doc_id")).distinct()
-    texts = rewritten(with_ids(docs.select(F.col("doc_id").cast("long"), "text"), needed), "texts")
-    links = materialize(linked(pairs, texts, size, percent)
+    # Most lists have one document only; they end here.
+    first = lists.groupBy("gram").agg(F.min(F.struct("doc_id", "n", "p")).alias("hub"), F.max("doc_id").alias("last"))
+    shared = rewritten(lists.join(first.where("hub.doc_id < last"), "gram").drop("last"), "shared-lists")
+    to_hub = (shared.where(F.col("doc_id") != F.col("hub.doc_id")).where(_may_link("{}", "hub.{}", percent))
+              .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+    links = materialize(linked(to_hub, docs, size, percent)
                         .union(described.where("same_as is not null").select("same_as", "doc_id")))
-    groups = connected_components(links)
-    if not long.isEmpty():
-        parts = long.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
-            "part", F.coalesce("component", "doc_id")).drop("node", "component")
-        largest = (parts.groupBy("gram", "part").agg(F.count("*").alias("k")).groupBy("gram")
-                   .agg(F.max_by("part", F.struct("k", "part")).alias("largest"), F.count("*").alias("parts")))
-        open_lists = materialize(parts.join(largest.where("parts > 1"), "gram"))
-        outside = open_lists.where("part <> largest")
-        more = linked(_meetings(outside, open_lists, percent, every_list=False), texts, size, percent)
-        groups = connected_components(links.union(more))
+    rest = _outside_meetings(shared, connected_components(links), percent)
+    groups = connected_components(links.union(linked(rest, docs, size, percent)))
     return (described.join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
