@@ -2,9 +2,9 @@
 
 A word's characters start as its symbols. An agenda holds every pair of neighbours that forms a vocabulary
 piece, best score first and leftmost among equals; taking a pair merges it and adds the pairs that the new
-symbol forms with its neighbours. What is in no piece falls back to bytes. Since no piece continues past a
-following word mark, words are independent, and each distinct word is encoded once per worker. Every newly
-encoded word is checked against the sentencepiece library within its Arrow batch.
+symbol forms with its neighbours. What is in no piece falls back to bytes. Where no piece reaches across a
+boundary, both sides are independent: so each distinct word is encoded once per worker. Every newly encoded
+word is checked against the sentencepiece library within its Arrow batch.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ MARK = "▁"
 TOKENS = "struct<ids:array<int>,decoded:string>"
 _TOKENS = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 #: Words remembered per Python worker; when full, the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 class MergeEncoder:
@@ -36,42 +37,47 @@ class MergeEncoder:
     def __init__(self, model: bytes):
         self.library = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(p.vocab_size())
-        self.pieces = {p.id_to_piece(i): (p.get_score(i), i) for i in ids
-                       if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i))}
+        self.pieces = {p.id_to_piece(i): i for i in ids if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i))}
+        self.costs = {piece: -p.get_score(i) for piece, i in self.pieces.items()}
         self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fallback = p.is_byte(self.bytes[0])
-        # Words are independent if a mark only ever opens a piece; otherwise a text is one long word.
-        apart = not any(MARK in piece.lstrip(MARK) for piece in self.pieces)
-        self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if apart else r"(?s).+")
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, word: str) -> tuple[int, ...]:
+        self.letters = f"[{re.escape(''.join(sorted({c for c in chain.from_iterable(self.pieces) if c.isalpha()})))}]"
+        self.words = re.compile(self._word_pattern())
+        self.known: dict[str, bytes] = {}
+
+    def _word_pattern(self) -> str:
+        """The finest cut that no piece crosses: letters from other characters, else at word marks, else none."""
+        inner = [piece.lstrip(MARK) for piece in self.pieces]
+        if any(MARK in piece for piece in inner):
+            return r"(?s).+"
+        other = f"[^{MARK}{self.letters[1:]}"
+        if any(re.search(f"{self.letters}{other}|{other}{self.letters}", piece) for piece in inner):
+            return f"{MARK}*[^{MARK}]+|{MARK}+"
+        return f"{MARK}*(?:{self.letters}+|{other}+)|{MARK}+"
+
+    def merge(self, word: str) -> list[int]:
         """The ids of one word, by the agenda."""
-        symbols: list[str | None] = list(word)
-        before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(word) and (found := self.pieces.get(piece := symbols[left] + symbols[right])):
-                heapq.heappush(agenda, (-found[0], left, right, piece))
-
-        for i in range(len(word) - 1):
-            propose(i, i + 1)
+        symbols: list[str | None] = [*word, None]  # the last one is no symbol but an end
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
+        costs = self.costs
+        agenda = [(costs[pair], i, i + 1, pair) for i, pair in enumerate(map(add, word, word[1:])) if pair in costs]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, piece = heapq.heappop(agenda)
             if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != piece:
                 continue  # one of the two has been merged elsewhere since
             symbols[left], symbols[right] = piece, None
-            after[left] = after[right]
-            if after[left] < len(word):
-                before[after[left]] = left
-            propose(before[left], left)
-            propose(left, after[left])
-        return tuple(chain.from_iterable(map(self._ids, filter(None, symbols))))
+            following = after[left] = after[right]
+            before[following] = left
+            if (i := before[left]) >= 0 and (pair := symbols[i] + piece) in costs:
+                heapq.heappush(agenda, (costs[pair], i, left, pair))
+            if following < len(word) and (pair := piece + symbols[following]) in costs:
+                heapq.heappush(agenda, (costs[pair], left, following, pair))
+        return list(chain.from_iterable(map(self._ids, filter(None, symbols))))
 
     def _ids(self, symbol: str) -> Iterable[int]:
-        if found := self.pieces.get(symbol):
-            return (found[1],)
+        if symbol in self.pieces:
+            return (self.pieces[symbol],)
         return [self.bytes[b] for b in symbol.encode()] if self.fallback else (self.library.unk_id(),)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -79,16 +85,23 @@ class MergeEncoder:
         split = [self.words.findall(t) for t in self.library.normalize(texts)]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = {w for words in split for w in words} - self.known.keys()
-        self.known.update((w, self.merge(w)) for w in new)
-        self._check([w for w in new if w[0] == MARK])
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
-
-    def _check(self, words: list[str]) -> None:
-        """Compare with the library, which puts a mark before a text by itself; its answer holds."""
-        expected = self.library.encode([w[1:].replace(MARK, " ") for w in words], num_threads=1)
-        for word, ids in zip(words, expected):
-            if ids and tuple(ids) != self.known[word]:
+        new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
+        found = [self.merge(w) for w in new]
+        self._check(new, found)
+        self.known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(new, found))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+
+    def _check(self, words: list[str], found: list[list[int]]) -> None:
+        """Compare with the library, whose answer holds.
+
+        The library puts a mark before a text by itself. A word without one therefore follows another word, a
+        letter or a comma, from which it is independent.
+        """
+        lead = ["" if w[0] == MARK else "," if re.match(self.letters, w) else "a" for w in words]
+        skip = {c: len(self.library.encode(c)) for c in ("", ",", "a")}
+        texts = [(c + w).removeprefix(MARK).replace(MARK, " ") for c, w in zip(lead, words)]
+        for word, c, own, ids in zip(words, lead, found, self.library.encode(texts, num_threads=1)):
+            if ids and ids[skip[c]:] != own:
                 raise ValueError(f"the merge agenda and the sentencepiece library disagree on {word!r}")
 
 
