@@ -13,10 +13,12 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,8 +30,13 @@ PERCENTILE = 95
 END = np.zeros(1, "<u4").tobytes()
 HEAD = "<IHHB"  # smallest id, number of ids, number of exceptions, bits
 TAIL = "<QQQ"  # start of the index, blocks, documents
+#: The published pattern by which byte-level tokenizers cut a text into words.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts of ASCII characters only, which it cuts in half the time.
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                        r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Words remembered per Python worker; when full, the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -59,22 +66,31 @@ def unpack(block: bytes) -> np.ndarray:
 class WordEncoder:
     """A byte-level tokenizer that encodes each distinct word once.
 
-    Byte-level splitting always starts a new piece at a space before a visible character, so what lies
-    between such spaces is encoded alone with equal ids.
+    Byte-level tokenizers cut texts by ``WORD`` and never merge across a cut, so each word is encoded alone
+    with equal ids. Only texts that spell out one of the tokenizer's added tokens are encoded whole.
     """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+
+    def _words(self, text: str) -> list[str]:
+        if any(token in text for token in self.added):
+            return [text]
+        return (ASCII_WORD if text.isascii() else WORD).findall(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        split = [re.sub(r" (?=\S)", "\0 ", t).split("\0") if t and "\0" not in t else [t or ""] for t in texts]
+        split = [self._words(t or "") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        new = list({w for words in split for w in words} - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known.clear()
+        new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
+        # As one input of ready-made words: far cheaper than an input of its own for each.
+        found, = self.tokenizer.encode_batch([new], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, int), minlength=len(new)))).tolist()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(new, chain([0], ends), ends))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
