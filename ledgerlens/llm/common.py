@@ -39,6 +39,14 @@ def rewritten(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_files(files: DataFrame, count: int) -> DataFrame:
+    """A list of ``count`` files, by path, dealt out so that each has a task of its own.
+
+    The list itself is tiny, and without a fixed number adaptive execution would leave all files to one task.
+    """
+    return files.repartitionByRange(max(count, 1), "path")
+
+
 def shared_file(path: str, write: bool = False) -> pa.NativeFile:
     """Open a file of the shared folder from a task. ``path`` is a plain path or any URI that Arrow knows."""
     uri = re.sub("^file:/+", "file:///", path)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.common import rewritten, scratch_path, shared_file, task_file
+from ledgerlens.llm.common import rewritten, scratch_path, shared_file, spread_files, task_file
 
 BLOCK = 4096
 PERCENTILE = 95
@@ -171,7 +171,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = F.sum("n_ids").over(Window.orderBy("number")) - F.col("n_ids")  # one row per file
     placed = files.withColumn("start", before).select("path", "start")
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return spread_files(placed, files.count()).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def tokens_by_document(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

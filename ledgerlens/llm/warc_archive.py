@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import rewritten, scratch_path, shared_file, task_file
+from ledgerlens.llm.common import rewritten, scratch_path, shared_file, spread_files, task_file
 
 CHUNK = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -132,5 +132,6 @@ def read_archives(files: DataFrame) -> DataFrame:
             if rows:
                 yield full(rows)
 
-    return files.repartition("path").mapInArrow(read, "page_id long, record_type string, refers_to long, chunk long, "
-                                                      "data binary, digest string, payload_bytes long, last boolean")
+    return spread_files(files, files.count()).mapInArrow(
+        read, "page_id long, record_type string, refers_to long, chunk long, data binary, digest string, "
+              "payload_bytes long, last boolean")

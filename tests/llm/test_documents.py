@@ -7,10 +7,12 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import (jaccard_join, language_profiles, merge_tokens, personal_data, quality_rules, source_mixing,
                             token_files)
+from ledgerlens.llm.common import spread_files
 from ledgerlens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, stats string, w string"
@@ -155,6 +157,23 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_files_are_read_by_many_tasks(spark):
+    files = spark.createDataFrame([(f"file {i}",) for i in range(20)], "path string").coalesce(1)
+    assert spread_files(files, 20).select(F.spark_partition_id()).distinct().count() == 20
+
+
+@pytest.mark.parametrize("text", ["it's\n\nTo  b ", "x\u00b2.\u00e9caf\u00e9,a", "\x1c\x85 \u00a0a\t", "<|endoftext|>a", "\u2581\u2581a<s>"])
+def test_word_cuts_change_no_ids(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), "rb") as file:
+        encoder = token_files.WordEncoder(file.read())
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == expected
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        merger = merge_tokens.MergeEncoder(file.read())
+    assert merger.encode([text])[0].tolist() == merger.library.encode(text)
+
+
 def test_packed_blocks_keep_every_value():
     rng = np.random.default_rng(1)
     for ids in ([0], [7] * 50, [2**32 - 1, 0], [*range(100), 2**31], rng.integers(0, 60_000, 4096), rng.integers(0, 2**32, 999)):
