@@ -107,17 +107,22 @@ def normalised(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
 
 
 def find_spans(text: str | None) -> list[dict]:
-    """All spans of a text by start, then kind. Disguised ones never touch a span that is written openly."""
+    """All spans of a text by start, then kind. Disguised ones may overlap a span that is written openly, as where
+    only part of an address is disguised, but never lie inside one."""
     if not text:
         return []
-    plain = plain_spans(text)
-    spans = [(a, k, b, False) for a, k, b in plain]
+    found = [(a, False, b, k) for a, k, b in plain_spans(text)]
     if _HINT.search(text) or not text.isascii() and _ODD.search(text):
         copy, back = normalised(text)
         for a, k, b in plain_spans(copy) if copy != text else ():
             a, b = back(a, b)
-            if all(b <= x or y <= a for x, _, y in plain):
-                spans.append((a, k, b, True))
+            found.append((a, True, b, k))
+    spans, covered = [], 0  # covered: the furthest end of what is written openly and starts no later
+    for a, disguised, b, k in sorted(found):
+        if not disguised:
+            covered = max(covered, b)
+        if not disguised or b > covered:
+            spans.append((a, k, b, disguised))
     return [{"kind": KINDS[k], "start": a, "end": b, "disguised": d} for a, k, b, d in sorted(spans)]
 
 

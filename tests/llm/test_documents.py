@@ -107,6 +107,16 @@ def test_personal_data_keeps_source_positions():
     assert personal_data.find_spans("look at the dot on the map at one two") == []
 
 
+@pytest.mark.parametrize("address", ["j\u043ehn@example.com", "john (dot) smith@example.com", "john@example.c\u043em"])
+def test_partly_disguised_addresses_are_masked_whole(spark, address):
+    # Made-up addresses, two of them with a Cyrillic letter.
+    text = f"mail {address}, or ann@example.org"
+    found = [(text[s["start"]:s["end"]], s["disguised"]) for s in personal_data.find_spans(text)]
+    assert (address, True) in found and ("ann@example.org", False) in found and len(found) == 3
+    row = personal_data.mask_personal_data(frame(spark, [(1, text)])).first()
+    assert row.text == "mail <EMAIL>, or <EMAIL>"
+
+
 def test_languages_on_held_out_documents(spark):
     parts = {"aa": "ka lo mi tu re", "bb": "sch ung ein ver keit"}
     docs = None
