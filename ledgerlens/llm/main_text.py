@@ -51,24 +51,68 @@ class Block:
     linked: int = 0  # characters inside links
 
 
-def _purpose(tag: str, attributes: str, outer: int) -> int:
-    names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-    if outer < 0 or tag in BOILERPLATE or names & BOILERPLATE_NAMES or tag == "header" and outer == 0:
-        return -1
-    return 1 if tag in CONTENT else outer
+@dataclass
+class Element:
+    tag: str
+    outer: int  # number of the element around it
+    named: bool  # has a name of boilerplate
+
+
+def _named(attributes: str) -> bool:
+    return any(w in BOILERPLATE_NAMES for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower()))
+
+
+def _purposes(elements: list[Element], sizes: list[int]) -> list[int]:
+    """What the markup says of each element: 1 content, -1 boilerplate, 0 unknown. ``sizes``: characters directly in it.
+
+    An article or main that holds a large part of what such elements hold is content wherever it stands, and names
+    such as ``with-comments`` say nothing on the elements around it. Short ones, such as teasers of related pages,
+    and articles inside an article, which are comments on it, follow the elements around them. On pages without
+    article or main, names count for nothing on an element around nearly all text.
+    """
+    n = len(elements)
+    article, shut, held = [0] * n, [False] * n, {}
+    for i, e in enumerate(elements[1:], 1):
+        around = article[e.outer]
+        article[i] = i if e.tag in CONTENT and elements[around].tag != "article" else around
+        shut[i] = shut[e.outer] or e.tag == "header" or e.tag in BOILERPLATE and e.tag != "form"
+        if article[i] and sizes[i]:
+            held[article[i]] = held.get(article[i], 0) + sizes[i]
+    plain = {i: size for i, size in held.items() if not elements[i].named and not shut[i]}
+    if any(elements[i].tag == "article" for i in plain):
+        held = plain
+    most = max(held.values(), default=0)
+    chosen = {i for i, size in held.items() if 2 * size >= most}
+    holds, inside = [i in chosen for i in range(n)], [0 if out else size for out, size in zip(shut, sizes)]
+    for i in range(n - 1, 0, -1):
+        holds[elements[i].outer] |= holds[i]
+        inside[elements[i].outer] += inside[i]
+    purposes = [0] * n
+    for i, e in enumerate(elements[1:], 1):
+        outer = purposes[e.outer]
+        frame = holds[i] or e.tag in ("html", "body") or not chosen and 10 * inside[i] >= 9 * inside[0] > 0
+        if i in chosen:
+            purposes[i] = 1
+        elif (outer < 0 or e.tag in BOILERPLATE and not (frame and e.tag == "form") or e.named and not frame
+              or e.tag == "header" and outer == 0):
+            purposes[i] = -1
+        else:
+            purposes[i] = 1 if e.tag in CONTENT else outer
+    return purposes
 
 
 def page_blocks(page: str | None) -> list[Block]:
     """The blocks of a page in order, white space collapsed and character references decoded."""
     page, blocks, pieces, linked = page or "", [], [], 0
-    stack, done, number = [("", 0, 0)], 0, 0  # tag, element number, purpose
+    stack, done, elements, within = [("", 0)], 0, [Element("", 0, False)], []  # stack: tag, element number
 
     def flush() -> None:
         nonlocal pieces, linked
         if text := " ".join(html.unescape("".join(pieces)).split()):
             owner = next(e for e in reversed(stack) if e[0] not in INLINE)
             parent = stack[max(stack.index(owner) - (owner[0] in ("p", "li", "h1", "h2", "h3", "h4")), 0)]
-            blocks.append(Block(text, parent[1], stack[-1][2], min(linked, len(text))))
+            blocks.append(Block(text, parent[1], 0, min(linked, len(text))))
+            within.append(stack[-1][1])
         pieces, linked = [], 0
 
     def take(text: str) -> None:
@@ -94,10 +138,16 @@ def page_blocks(page: str | None) -> list[Block]:
             if tag not in INLINE:  # a new block ends open paragraphs and stray inline elements
                 while len(stack) > 1 and (stack[-1][0] in INLINE or stack[-1][0] == "p"):
                     stack.pop()
-            number += 1
-            stack.append((tag, number, _purpose(tag, m["more"] or m["more2"] or "", stack[-1][2])))
+            elements.append(Element(tag, stack[-1][1], _named(m["more"] or m["more2"] or "")))
+            stack.append((tag, len(elements) - 1))
     take(page[done:])
     flush()
+    sizes = [0] * len(elements)
+    for block, i in zip(blocks, within):
+        sizes[i] += len(block.text)
+    purposes = _purposes(elements, sizes)
+    for block, i in zip(blocks, within):
+        block.purpose = purposes[i]
     return blocks
 
 

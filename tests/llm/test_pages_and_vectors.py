@@ -8,6 +8,7 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 
 from ledgerlens.llm import hamming_search, main_text, warc_archive
 
@@ -52,6 +53,23 @@ def test_main_text_of_pages(spark):
     assert len(rows) == 5 and main_text.extract_main_text(df.where("false")).collect() == []
 
 
+STORY = "<h1>Title</h1><p>First words of it.</p><p>And some more of them.</p>"
+ASIDE = '<aside class="related"><article>Read on.</article></aside><div class="comments"><p>Nice.</p></div>'
+
+
+@pytest.mark.parametrize("page", [
+    f"<body class='right-sidebar'><nav>Home</nav><article>{STORY}</article>{ASIDE}",
+    f"<body class='right-sidebar'><nav>Home</nav>{STORY}<footer>End</footer>",
+    f"<div class='content with-comments'><article>{STORY}</article>{ASIDE}</div>",
+    f"<div class='content with-comments'><article class='has-sidebar'>{STORY}</article>{ASIDE}</div>",
+    f"<main class='with-sidebar'>{STORY}{ASIDE}</main>",
+    f"<form id=page><nav>Home</nav><article>{STORY}<div class=comments><article>Nice post.</article></div></article></form>",
+    f"<form id=page><nav>Home</nav><div>{STORY}</div><footer>End</footer></form>"])
+def test_names_around_the_content_do_not_hide_it(page):
+    odds = {"sentence True": 1.0, "words 2": 0.5, "words 1": 0.5}
+    assert main_text.main_text(page, odds) == "Title\n\nFirst words of it.\n\nAnd some more of them."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(2)
     for _ in range(40):
