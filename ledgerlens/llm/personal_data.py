@@ -38,16 +38,20 @@ _PLAIN = str.maketrans(LOOKALIKES | {chr(0xFEE0 + c): chr(c) for c in range(0x21
 _ODD = re.compile("[" + "".join(map(chr, _PLAIN)) + "]")
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
+_DIGIT = "(?ai:" + "|".join(DIGIT_WORDS) + ")"
 #: Domain endings that let plain words such as "ann at example dot org" count as an address.
 ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "us", "eu", "de", "fr", "es", "it", "nl", "ch", "at")
-_REWRITES = re.compile(
+_FORMS = (
     r"(?P<at>\s{0,3}[(\[{<]\s{0,3}(?:at|@)\s{0,3}[)\]}>]\s{0,3})"
     r"|(?P<dot>\s{0,3}[(\[{<]\s{0,3}(?:dot|\.)\s{0,3}[)\]}>]\s{0,3})"
     rf"|(?P<words>(?<=[a-z0-9]) at (?=(?:[a-z0-9-]{{1,63}} dot ){{1,5}}(?:{'|'.join(ENDINGS)})\b))"
-    r"|(?P<point>(?<=[a-z0-9]) dot (?=[a-z]))"
-    rf"|(?P<digits>\b{_DIGIT}(?:[ -]{_DIGIT}){{3,}}\b)", re.IGNORECASE)
-_HINT = re.compile(rf"[(\[{{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[)\]}}>]| dot |\b{_DIGIT}[ -]{_DIGIT}\b", re.IGNORECASE)
+    r"|(?P<point>(?<=[a-z0-9]) dot (?=[a-z0-9]))")
+#: A number word beside a number may belong to it ("+1 five five five 867 5309") or not ("one 4111 ..."), so texts
+#: are read both ways: with every number word as a digit, and with long runs of them only.
+_READINGS = tuple(re.compile(rf"{_FORMS}|(?P<digits>\b{_DIGIT}(?:[ -]{_DIGIT}){{{more},}}\b)", re.IGNORECASE)
+                  for more in (0, 3))
+_HINT = re.compile(rf"[(\[{{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[)\]}}>]| dot "
+                   rf"|\b{_DIGIT}[ ().-]++(?:[0-9]|{_DIGIT}\b)|[0-9][ ().-]++{_DIGIT}\b", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -84,11 +88,11 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def normalised(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
+def normalised(text: str, rewrites: re.Pattern) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
     """The undisguised text, and a function from a span in it to the span in ``text`` that it came from."""
     plain = text.translate(_PLAIN)
     pieces, starts, sources, done, length = [], [0], [(0, None)], 0, 0
-    for m in _REWRITES.finditer(plain):
+    for m in rewrites.finditer(plain):
         new = ("@" if m.lastgroup in ("at", "words") else "." if m.lastgroup in ("dot", "point")
                else "".join(DIGIT_WORDS[w.lower()] for w in re.split("[ -]", m[0])))
         pieces += [plain[done:m.start()], new]
@@ -111,18 +115,24 @@ def find_spans(text: str | None) -> list[dict]:
     only part of an address is disguised, but never lie inside one."""
     if not text:
         return []
-    found = [(a, False, b, k) for a, k, b in plain_spans(text)]
+    found = {(a, False, -b, k) for a, k, b in plain_spans(text)}
     if _HINT.search(text) or not text.isascii() and _ODD.search(text):
-        copy, back = normalised(text)
-        for a, k, b in plain_spans(copy) if copy != text else ():
-            a, b = back(a, b)
-            found.append((a, True, b, k))
-    spans, covered = [], 0  # covered: the furthest end of what is written openly and starts no later
+        copies = {copy: back for copy, back in (normalised(text, r) for r in _READINGS) if copy != text}
+        for copy, back in copies.items():
+            for a, k, b in plain_spans(copy):
+                a, b = back(a, b)
+                found.add((a, True, -b, k))
+    # How far the spans so far reach: those written openly, and the disguised ones of each kind.
+    spans, covered, reach = [], 0, [0] * len(KINDS)
     for a, disguised, b, k in sorted(found):
+        b = -b
         if not disguised:
             covered = max(covered, b)
-        if not disguised or b > covered:
-            spans.append((a, k, b, disguised))
+        elif b <= max(covered, reach[k]):
+            continue
+        else:
+            reach[k] = b
+        spans.append((a, k, b, disguised))
     return [{"kind": KINDS[k], "start": a, "end": b, "disguised": d} for a, k, b, d in sorted(spans)]
 
 

@@ -117,6 +117,23 @@ def test_partly_disguised_addresses_are_masked_whole(spark, address):
     assert row.text == "mail <EMAIL>, or <EMAIL>"
 
 
+@pytest.mark.parametrize("kind, number", [
+    ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "192 dot 168 dot 1 dot 10"), ("ip", "10.0.zero.one"),
+    ("phone", "+1 five five five 867 5309"), ("phone", "+1 555 eight six seven 5309"), ("card", "4111 1111 1111 111 one"),
+    ("card", "\uff14111 1111 1111 1111")])
+def test_spelled_digits_are_found_in_short_runs(kind, number):
+    # Made-up numbers.
+    text = f"see {number}, please"
+    assert [(s["kind"], text[s["start"]:s["end"]]) for s in personal_data.find_spans(text)] == [(kind, number)]
+
+
+def test_number_words_beside_numbers():
+    # Made-up numbers. The first word is no part of the card, whose first digit is a full-width one.
+    text = "one \uff14111 1111 1111 1111"
+    assert [(s["kind"], s["start"], s["end"]) for s in personal_data.find_spans(text)] == [("card", 4, len(text))]
+    assert personal_data.find_spans("one \u017fix, one or two of 3 dot 5 five") == []
+
+
 def test_languages_on_held_out_documents(spark):
     parts = {"aa": "ka lo mi tu re", "bb": "sch ung ein ver keit"}
     docs = None
