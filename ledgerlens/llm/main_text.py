@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Elements whose text is never shown as part of a page.
-UNSEEN = "script|style|noscript|template|head|title|textarea|select|svg|iframe|object"
+UNSEEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -90,7 +90,7 @@ def _purposes(elements: list[Element], sizes: list[int]) -> list[int]:
     purposes = [0] * n
     for i, e in enumerate(elements[1:], 1):
         outer = purposes[e.outer]
-        frame = holds[i] or e.tag in ("html", "body") or not chosen and 10 * inside[i] >= 9 * inside[0] > 0
+        frame = holds[i] or e.tag in ("html", "head", "body") or not chosen and 10 * inside[i] >= 9 * inside[0] > 0
         if i in chosen:
             purposes[i] = 1
         elif (outer < 0 or e.tag in BOILERPLATE and not (frame and e.tag == "form") or e.named and not frame

@@ -70,6 +70,13 @@ def test_names_around_the_content_do_not_hide_it(page):
     assert main_text.main_text(page, odds) == "Title\n\nFirst words of it.\n\nAnd some more of them."
 
 
+@pytest.mark.parametrize("end", ["", "</head>", "<body>", "</head><body>"])
+def test_the_end_of_the_head_may_be_left_out(end):
+    page = f"<html><head class=nav><meta charset=utf-8><title>T</title><style>p{{}}</style>{end}<article><p>Some words.</article>"
+    assert main_text.main_text(page, {}) == "Some words."
+    assert main_text.main_text(page.replace("article", "div"), {"sentence True": 1.0}) == "Some words."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(2)
     for _ in range(40):
