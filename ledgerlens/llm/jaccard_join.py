@@ -191,10 +191,17 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near copies: of each group the row with the smallest doc_id, all columns unchanged.
 
-    Rows without a doc_id belong to no group and stay; of rows that repeat a doc_id one stays.
+    Rows without a doc_id belong to no group and stay. Rows that repeat a doc_id with another text are documents of
+    their own; of those that repeat the text too, one stays.
     """
-    chosen = near_copies(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("k")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("k"))
+    doc_id = F.col("doc_id").cast("long")
+    key = F.xxhash64(doc_id, "text")
+    known = docs.where(doc_id.isNotNull())
+    groups = near_copies(known.select(key.alias("doc_id"), "text"), size, percent)
+    chosen = (groups.groupBy(F.col("doc_id").alias("k")).agg(F.min("component_id").alias("component"))
+              .join(known.groupBy(key.alias("k")).agg(F.min(doc_id).alias("id")), "k")
+              .groupBy("component").agg(F.min(F.struct("id", "k")).alias("first")).select("first.k"))
+    rows = known.select(F.struct("*").alias("row"), key.alias("k"))
     first = rows.join(chosen, "k", "left_semi").withColumn(
         "i", F.row_number().over(Window.partitionBy("k").orderBy(F.xxhash64("row")))).where("i = 1")
-    return first.select("row.*").union(rows.where("k is null").select("row.*"))
+    return first.select("row.*").union(docs.where(doc_id.isNull()))

@@ -71,6 +71,12 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_other_texts_under_a_repeated_id_stay(spark):
+    texts = [(1, prose(1, 50)), (1, prose(2, 50)), (1, prose(2, 50)), (2, prose(1, 50)), (0, prose(3, 50)), (3, prose(3, 50))]
+    kept = jaccard_join.one_of_each(frame(spark, texts)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted({texts[0], texts[1], texts[4]})
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (100, 95)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
