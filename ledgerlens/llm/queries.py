@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (hamming_search, jaccard_join, language_profiles, main_text, merge_tokens, personal_data,
-                            quality_rules, source_mixing, token_files, warc_archive)
-from ledgerlens.llm.common import read_corpus
+from ledgerlens.llm import (benchmark_overlap, hamming_search, importance_sampling, jaccard_join, language_profiles,
+                            main_text, merge_tokens, personal_data, quality_rules, source_mixing, token_files,
+                            vector_codes, warc_archive)
+from ledgerlens.llm.common import read_corpus, rewritten
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +78,32 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by its four-word shingles."""
     return jaccard_join.near_copies(read_corpus(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code and error, the error of its label, and a digest of the codebooks."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    coded = rewritten(vector_codes.encode_vectors(vectors, books, keep=["label"]), "codes")
+    # Written first, so that Spark knows its size: few labels are broadcast, many are joined by a shuffle.
+    labels = rewritten(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    drawn = importance_sampling.draw_documents(read_corpus(spark, data_dir, "documents"),
+                                               read_corpus(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stem from benchmark items, and from which."""
+    found = benchmark_overlap.find_benchmark_text(read_corpus(spark, data_dir, "documents"),
+                                                  read_corpus(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", benchmark_overlap.hit_words(F.col("spans")).alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
