@@ -203,3 +203,25 @@ def weekly_on_time(shipments: DataFrame, target: float = 90) -> DataFrame:
                                                     count_where(F.col("status") == ON_TIME).alias("_k"))
     return per.select("week", "shipments", pct("_k", "shipments").alias("on_time_pct")).withColumn(
         "meets_target", F.col("on_time_pct") >= target)
+
+
+def sla_breach_spells(shipments: DataFrame, days: int = 30, target: int = 90, min_days: int = 5) -> DataFrame:
+    """Unbroken runs of ship days on which a warehouse and carrier together were below the on-time target.
+
+    The rate of a ship day covers it and the pair's ``days - 1`` ship days before it, and starts with the ``min_days``-th
+    one. It is compared with ``target`` as counts, so no rounding decides. Days without shipments do not end a spell.
+    Windows run over one row per pair and day.
+    """
+    pair = ["warehouse_id", "carrier"]
+    daily = (shipments.groupBy(*pair, F.col("ship_date").cast("date").alias("day"))
+             .agg(F.count(F.lit(1)).alias("_n"), count_where(F.col("status") == ON_TIME).alias("_good")))
+    by_day = Window.partitionBy(*pair).orderBy("day")
+    recent = by_day.rowsBetween(-(days - 1), 0)
+    rated = daily.select(*pair, "day", F.row_number().over(by_day).alias("_i"), F.sum("_n").over(recent).alias("_n"),
+                         F.sum("_good").over(recent).alias("_good"), F.max("day").over(Window.partitionBy(*pair)).alias("_latest"))
+    below = rated.where((F.col("_i") >= min_days) & (100 * F.col("_good") < target * F.col("_n")))
+    # Successive ship days have successive numbers, so within a spell the number less the place in it is the same.
+    spell = F.col("_i") - F.row_number().over(by_day)
+    return (below.withColumn("_spell", spell).groupBy(*pair, "_spell")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("ship_days"),
+                 F.min(pct("_good", "_n")).alias("lowest_pct"), (F.max("day") == F.max("_latest")).alias("ongoing")).drop("_spell"))

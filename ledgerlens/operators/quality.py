@@ -15,6 +15,7 @@ Three scoring profiles are offered, as the score is reported in three ways:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,8 @@ def negative_cost() -> Column:
     return F.coalesce(F.col("shipping_cost") < 0, F.lit(False))
 
 
-def unknown_carrier(null_fails: bool) -> Column:
-    known = F.col("carrier").isin(KNOWN_CARRIERS)
+def unknown_carrier(null_fails: bool, carriers: Sequence[str] = tuple(KNOWN_CARRIERS)) -> Column:
+    known = F.col("carrier").isin(*carriers)
     return F.coalesce(~known, F.lit(null_fails))
 
 
@@ -138,14 +139,25 @@ SCORED = {
 }
 
 
-def _rule_counts(null_carrier_fails: bool) -> list[Column]:
-    return [F.count(F.lit(1)).alias("rows_total"),
-            count_where(missing_order_date()).alias("missing_order_date"),
-            count_where(missing_warehouse_city()).alias("missing_warehouse_city"),
-            count_where(missing_delivery_date()).alias("missing_delivery_date"),
-            count_where(bad_date_order()).alias("bad_date_order"),
-            count_where(negative_cost()).alias("negative_cost"),
-            count_where(unknown_carrier(null_carrier_fails)).alias("unknown_carrier_rows")]
+ROW_RULES = {
+    "missing_order_date": missing_order_date, "missing_warehouse_city": missing_warehouse_city,
+    "missing_delivery_date": missing_delivery_date, "bad_date_order": bad_date_order, "negative_cost": negative_cost,
+    "unknown_carrier_rows": lambda: unknown_carrier(null_fails=False),
+    "unknown_or_no_carrier_rows": lambda: unknown_carrier(null_fails=True),
+}
+
+
+def rule_counts(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows and violations of every rule, per group of ``by``: what all scorecards are made from.
+
+    Rows are counted per shipment first and then summed, so one scan gives the row rules and the duplicates.
+    """
+    per_key = feed.groupBy(*by, "shipment_id").agg(
+        F.count(F.lit(1)).alias("rows_total"), *(count_where(rule()).alias(name) for name, rule in ROW_RULES.items()))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return per_key.groupBy(*by).agg(
+        *(total(c).alias(c) for c in ("rows_total", *ROW_RULES)), count_where(F.col("rows_total") > 1).alias("duplicate_keys"),
+        total(F.col("rows_total") - 1).alias("extra_duplicate_rows"))
 
 
 def _score(profile: str) -> Column:
@@ -157,13 +169,16 @@ def _score(profile: str) -> Column:
     return pct(F.col("rows_total") - violations, "rows_total", places)
 
 
-def dq_scorecard(feed: DataFrame, profile: str = "sql") -> DataFrame:
-    """One-row scorecard of the feed under a scoring profile (``sql``, ``dashboard``, ``notebook``)."""
-    columns, null_fails, dup_col, _ = PROFILES[profile]
-    rows = feed.agg(*_rule_counts(null_fails))
-    keys = _key_counts(feed, ["shipment_id"])
-    dup = F.coalesce(keys.select(dup_col).scalar(), F.lit(0)).cast("bigint")
-    return rows.withColumn(dup_col, dup).select(*columns, _score(profile).alias("dq_score_pct"))
+def dq_scorecard(feed: DataFrame, profile: str = "sql", counts: DataFrame | None = None) -> DataFrame:
+    """One-row scorecard of the feed under a scoring profile (``sql``, ``dashboard``, ``notebook``).
+
+    ``counts`` are the feed's ``rule_counts`` if they are at hand, for several scorecards from one count.
+    """
+    columns, null_fails, _, _ = PROFILES[profile]
+    counts = rule_counts(feed) if counts is None else counts
+    if null_fails:
+        counts = counts.withColumn("unknown_carrier_rows", F.col("unknown_or_no_carrier_rows"))
+    return counts.select(*columns, _score(profile).alias("dq_score_pct"))
 
 
 RULE_NAMES = {
@@ -177,19 +192,19 @@ RULE_NAMES = {
 }
 
 
-def dq_rule_breakdown(feed: DataFrame) -> DataFrame:
+def dq_rule_breakdown(feed: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The seven notebook-profile rule counts in long form with their share of rows."""
-    card = dq_scorecard(feed, "notebook")
+    card = dq_scorecard(feed, "notebook", counts)
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(col).cast("bigint").alias("count"))
                       for col, name in RULE_NAMES.items()])
     return card.select("rows_total", F.inline(rules)).select(
         "rule", "count", pct("count", "rows_total").alias("pct_of_rows"))
 
 
-def dq_score_band(feed: DataFrame, threshold: float = 95, floor: float = 90) -> DataFrame:
+def dq_score_band(feed: DataFrame, threshold: float = 95, floor: float = 90, counts: DataFrame | None = None) -> DataFrame:
     """The SQL-profile score in a gauge band (red below ``floor``, amber below ``threshold``)."""
     score = F.col("dq_score_pct")
-    return dq_scorecard(feed, "sql").select(
+    return dq_scorecard(feed, "sql", counts).select(
         "dq_score_pct", F.when(score < floor, "red").when(score < threshold, "amber")
         .when(score.isNotNull(), "green").alias("band"), (score >= threshold).alias("passes"))
 
@@ -231,14 +246,18 @@ def daily_dq_alerts(feed: DataFrame, threshold: float = 95) -> DataFrame:
     """SQL-profile score per ship date (duplicate keys counted within the day), flagged below
     ``threshold``."""
     dated = feed.where(F.col("ship_date").isNotNull()).withColumn("ship_date", F.col("ship_date").cast("date"))
-    rows = dated.groupBy("ship_date").agg(*_rule_counts(null_carrier_fails=False))
-    keys = _key_counts(dated, ["ship_date", "shipment_id"])
-    scored = rows.join(keys, "ship_date", "left").withColumn(
-        "duplicate_keys", F.coalesce("duplicate_keys", F.lit(0)))
-    return scored.select("ship_date", "rows_total", _score("sql").alias("dq_score_pct")).withColumn(
+    return rule_counts(dated, ["ship_date"]).select("ship_date", "rows_total", _score("sql").alias("dq_score_pct")).withColumn(
         "alert", F.col("dq_score_pct") < threshold)
 
 
+def failed_rule(carriers: Sequence[str] = tuple(KNOWN_CARRIERS)) -> Column:
+    """The first cleaning rule that a row breaks by itself, copies aside; NULL if it is sound."""
+    return (F.when(missing_order_date() | missing_warehouse_city(), "missing_field")
+            .when(negative_cost(), "negative_cost")
+            .when(unknown_carrier(True, carriers), "unknown_carrier")
+            .when(bad_date_order(), "bad_date_order"))
+
+
 def rejection_reason(feed: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Add ``reason``: the first cleaning step that rejects the row, NULL when the row is kept.
 
@@ -253,11 +272,7 @@ def rejection_reason(feed: DataFrame, seen: DataFrame | None = None) -> DataFram
         flagged = (flagged.join(marks, "shipment_id", "left")
                    .select(*flagged.columns, F.col("_seen"))
                    .withColumn("_first", F.col("_first") & F.col("_seen").isNull()).drop("_seen"))
-    reason = (F.when(~F.col("_first"), "duplicate")
-              .when(missing_order_date() | missing_warehouse_city(), "missing_field")
-              .when(negative_cost(), "negative_cost")
-              .when(unknown_carrier(null_fails=True), "unknown_carrier")
-              .when(bad_date_order(), "bad_date_order"))
+    reason = F.when(~F.col("_first"), "duplicate").otherwise(failed_rule())
     return flagged.withColumn("reason", reason).drop("_first")
 
 
@@ -279,47 +294,47 @@ def cleaning_summary(feed: DataFrame) -> DataFrame:
                          pct(F.col("raw_rows") - F.col("clean_rows"), "raw_rows").alias("dropped_pct"))
 
 
-# Declared constraints of the landing tables: foreign keys as (child, column, parent, parent column),
-# NOT NULL columns, maximum text lengths and value domains.
-FOREIGN_KEYS = [
-    ("sales_orders", "customer_id", "shop_customers", "customer_id"),
-    ("order_lines", "order_id", "sales_orders", "order_id"),
-    ("order_lines", "product_id", "products", "product_id"),
-    ("billing_transactions", "customer_id", "subscribers", "customer_id"),
-]
-NOT_NULL = {"shop_customers": ["signup_date", "country", "region", "segment"]}
-MAX_LENGTH = {"products": {"product_name": 64}}
-DOMAINS = {"shipments": {"status": SHIPMENT_STATUSES}}
+# Declared references as (child, column, parent), by the parent's key; columns that may be NULL; value domains.
+FOREIGN_KEYS = [("sales_orders", "customer_id", "shop_customers"), ("order_lines", "order_id", "sales_orders"),
+                ("order_lines", "product_id", "products"), ("billing_transactions", "customer_id", "subscribers")]
+OPTIONAL = {("shipments", "delivery_date")}
+DOMAINS = {("shipments", "status"): SHIPMENT_STATUSES}
+
+
+def length_limit(table: str, column: str) -> int:
+    """The declared length of a text column: ids and codes are short, names of things and places long."""
+    if (table, column) == ("subscribers", "country"):
+        return 8
+    if column.endswith("_id") or column in ("status", "plan"):
+        return 16
+    return 64 if column in ("product_name", "warehouse_city", "country") else 32
 
 
 def check_constraints(tables: dict[str, DataFrame], primary_keys: dict[str, tuple[str, ...]]) -> DataFrame:
     """Violations of declared keys, references, not-null, length and domain constraints.
 
-    One row per (table, constraint), zero counts included. Each table's row-level constraints are
-    conditional counts in one aggregation; each reference is an anti join against the parent keys.
+    One row per (table, constraint), zero counts included. Which columns must be filled and how long texts may be
+    follows from each table's schema. All constraints within a table are conditional counts in one aggregation; each
+    reference is an anti join against the parent's keys.
     """
     parts = []
 
     def add(table: str, frame: DataFrame) -> None:
-        names = frame.columns
-        long = frame.select([F.col(c).cast("bigint").alias(c) for c in names]).unpivot(
-            [], names, "constraint", "violations")
-        parts.append(long.select(F.lit(table).alias("table"), "constraint", "violations"))
+        parts.append(frame.unpivot([], frame.columns, "constraint", "violations")
+                     .select(F.lit(table).alias("table"), "constraint", "violations"))
 
     for table, key in primary_keys.items():
         df = tables[table]
-        checks = [(F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in key])).alias("pk")]
-        checks += [count_where(F.col(c).isNull()).alias(f"not_null_{c}") for c in NOT_NULL.get(table, [])]
-        checks += [count_where(F.char_length(c) > n).alias(f"length_{c}")
-                   for c, n in MAX_LENGTH.get(table, {}).items()]
-        checks += [count_where(~F.col(c).isin(values)).alias(f"{c}_domain")
-                   for c, values in DOMAINS.get(table, {}).items()]
+        references = {column for child, column, _ in FOREIGN_KEYS if child == table}
+        checks = [(F.count(F.lit(1)) - F.count_distinct(*key)).alias("pk")]
+        checks += [F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in df.columns
+                   if c not in {*key, *references} and (table, c) not in OPTIONAL]
+        checks += [count_where(F.char_length(c) > length_limit(table, c)).alias(f"length_{c}")
+                   for c, kind in df.dtypes if kind == "string"]
+        checks += [count_where(~F.col(c).isin(values)).alias(f"{c}_domain") for (t, c), values in DOMAINS.items() if t == table]
         add(table, df.agg(*checks))
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        parent_keys = tables[parent].select(F.col(parent_col).alias(col)).distinct()
-        orphans = tables[child].where(F.col(col).isNotNull()).join(parent_keys, col, "left_anti")
-        add(child, orphans.agg(F.count(F.lit(1)).alias(f"fk_{col}")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for child, column, parent in FOREIGN_KEYS:
+        parent_keys = tables[parent].select(F.col(primary_keys[parent][0]).alias(column)).distinct()
+        orphans = tables[child].where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
+        add(child, orphans.agg(F.count(F.lit(1)).alias(f"fk_{column}")))
+    return reduce(DataFrame.unionByName, parts)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import fill_calendar
 from ledgerlens.functions.metrics import month_diff, month_start, pct, round_ratio
 from ledgerlens.functions.ranking import global_rank, materialize, ntile_of_rank, rank_quantile_bin
 
@@ -381,3 +382,56 @@ def clean_transactions(tx: DataFrame, subscribers: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("transaction_date", "transaction_id", "plan", "amount", "type")).alias("_row")))
     return best.select("_row.transaction_id", "customer_id", "_row.transaction_date", "_row.plan", "_row.amount",
                        "_row.type").select(*cols)
+
+
+def mrr_movements(charges: DataFrame) -> DataFrame:
+    """Each month's change in recurring revenue by its causes, from one charge per subscriber and month.
+
+    ``charges`` are those of ``clean_transactions``. A charge counts twice: in its own month as revenue that is new,
+    back after a break, grown or shrunk, and in the month after as revenue to start from, lost if no charge follows.
+    Both are summed in one pass. Months without charges have rows too.
+    """
+    history = Window.partitionBy("customer_id").orderBy("month")  # at most one row per month of a subscriber
+    amount, following = F.col("amount"), F.add_months("month", 1)
+    rows = charges.select("customer_id", month_start("transaction_date").alias("month"), "amount").select(
+        "month", "amount", F.lag("month").over(history).alias("_before"), F.lead("month").over(history).alias("_after"),
+        (amount - F.lag("amount").over(history)).alias("_change"))
+    goes_on = F.col("_before") == F.add_months("month", -1)
+    causes = {"new_mrr": F.when(F.col("_before").isNull(), amount), "reactivated_mrr": F.when(~goes_on, amount),
+              "expansion_mrr": F.when(goes_on & (F.col("_change") > 0), F.col("_change")),
+              "contraction_mrr": F.when(goes_on & (F.col("_change") < 0), -F.col("_change")), "closing_mrr": amount}
+    later = {"opening_mrr": amount, "churned_mrr": F.when(F.col("_after").isNull() | (F.col("_after") != following), amount)}
+    names = ["opening_mrr", *list(causes)[:-1], "churned_mrr", "closing_mrr"]
+    part = lambda month, found: F.struct(month.alias("month"), *(
+        F.coalesce(found.get(n, F.lit(0)), F.lit(0)).cast("decimal(12,2)").alias(n) for n in names))
+    both = F.explode(F.array(part(F.col("month"), causes), part(following, later)))
+    sums = (rows.select("month", both.alias("m")).groupBy("m.month")
+            .agg(*(F.sum(f"m.{n}").cast(MONEY).alias(n) for n in names), F.bool_or(F.col("m.month") == F.col("month")).alias("_charged")))
+    sums = materialize(sums)  # one row per month
+    last = sums.where("_charged").select(F.max("month")).scalar()
+    months = fill_calendar(sums.withColumn("_last", last).where("month <= _last"), "month", names, grain="month")
+    kept = F.col("opening_mrr") + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
+    return months.withColumn("net_retention_pct", pct(kept, "opening_mrr"))
+
+
+def ltv_payback_curve(tx: DataFrame, subscribers: DataFrame, by: str = "acq_channel", months: int = 24) -> DataFrame:
+    """Revenue per acquired subscriber by months since signup, for 0 to ``months`` and each group of subscribers.
+
+    At k months only those count who signed up at least k months before the latest charge, paying or not: the
+    denominator shrinks as k grows. Charges and signups are first summed per signup month, which leaves a small table
+    to spread over k.
+    """
+    signup = month_start("signup_date")
+    as_of = tx.select(F.max("transaction_date")).scalar()
+    sizes = subscribers.groupBy(by, signup.alias("_signup")).agg(F.count(F.lit(1)).alias("_subscribers")).select(
+        by, "_signup", F.lit(0).alias("_from"), "_subscribers", F.lit(0).cast(MONEY).alias("_revenue"))
+    paid = (matched_charges(tx, subscribers, [by, "signup_date"])
+            .groupBy(by, signup.alias("_signup"), F.greatest(month_diff("transaction_date", "signup_date"), F.lit(0)).alias("_from"))
+            .agg(F.sum("amount").cast(MONEY).alias("_revenue"))
+            .select(by, "_signup", "_from", F.lit(0).cast("bigint").alias("_subscribers"), "_revenue"))
+    cells = materialize(sizes.unionByName(paid).withColumn("_as_of", as_of))
+    until = F.least(month_diff("_as_of", "_signup"), F.lit(months))
+    return (cells.where(F.col("_from") <= until)
+            .select(by, F.explode(F.sequence("_from", until)).alias("month_index"), "_subscribers", "_revenue")
+            .groupBy(by, "month_index").agg(F.sum("_subscribers").alias("subscribers"), F.sum("_revenue").alias("_revenue"))
+            .select(by, "month_index", "subscribers", round_ratio("_revenue", "subscribers").alias("revenue_per_subscriber")))

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import fill_calendar
 from ledgerlens.functions.metrics import count_where, month_start, pct, round_ratio
 from ledgerlens.functions.ranking import global_rank, materialize
 
@@ -386,14 +387,51 @@ def return_rate_by(lines: DataFrame, orders: DataFrame, products: DataFrame, by:
 
 def fill_calendar_daily_revenue(fact: DataFrame) -> DataFrame:
     """Gap-free daily revenue and order counts from the first to the last sales day."""
-    # One row per sales day, read for the date span and for the join: checkpointed, so the fact is built once.
-    daily = materialize(fact.groupBy(F.col("order_date").alias("date")).agg(
-        F.sum("gross_revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")))
-    span = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
-    return (calendar.join(daily, "date", "left")
-            .select("date", F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
-                    F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
+    daily = fact.groupBy(F.col("order_date").alias("date")).agg(
+        F.sum("gross_revenue").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    return fill_calendar(daily, "date", ["revenue", "orders"])
+
+
+def product_demand_calendar(fact: DataFrame, days: int = 30) -> DataFrame:
+    """Daily units and revenue of every product, days without sales included, with sums over the last ``days`` days.
+
+    Every product has the dates of the whole fact, so the rows before a date are its calendar days.
+    """
+    daily = fact.groupBy("product_id", F.col("order_date").alias("date")).agg(
+        F.sum("quantity").alias("units"), F.sum("gross_revenue").cast(MONEY).alias("revenue"))
+    window = Window.partitionBy("product_id").orderBy("date").rowsBetween(-(days - 1), 0)
+    return fill_calendar(daily, "date", ["units", "revenue"], keys=["product_id"]).withColumns({
+        f"units_{days}d": F.sum("units").over(window), f"revenue_{days}d": F.sum("revenue").over(window).cast(MONEY)})
+
+
+def sales_kpi_cube(fact: DataFrame) -> DataFrame:
+    """Headline KPIs for every month, region and channel, and for all months, regions and channels together.
+
+    Distinct counts do not add up, so a plain cube would shuffle every line once per kind of total. Here lines become
+    one row per customer, month and channel. An order lies in one of these rows and a customer in one region, so both
+    can be counted once: the customer in its first row of each month, of each channel and of all. These counts do add
+    up, and the cube is taken over one row per month, region and channel.
+    """
+    rows = (fact.groupBy("order_id", "customer_id", "region", "channel", month_start("order_date").alias("month"))
+            .agg(F.sum("gross_revenue").alias("revenue"), F.sum("gross_profit").alias("profit"))
+            .groupBy("customer_id", "region", "channel", "month")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("orders")))
+    place = F.struct("month", "channel")
+    first_of = lambda *by: (place == F.min(place).over(Window.partitionBy("customer_id", *by))).cast("int")
+    cells = (rows.withColumns({"_all": first_of(), "_month": first_of("month"), "_channel": first_of("channel")})
+             .groupBy("month", "region", "channel")
+             .agg(*(F.sum(c).alias(c) for c in ("revenue", "profit", "orders", "_all", "_month", "_channel")),
+                  F.count(F.lit(1)).alias("_both")))
+    everything = {f"all_{c}s": F.grouping(c) == 1 for c in ("month", "region", "channel")}
+    sums = cells.cube("month", "region", "channel").agg(
+        *(flag.alias(name) for name, flag in everything.items()), _money_sum("revenue").alias("net_revenue"),
+        _money_sum("profit").alias("gross_profit"), F.sum("orders").alias("orders"),
+        *(F.sum(c).alias(c) for c in ("_all", "_month", "_channel", "_both")))
+    customers = (F.when(F.col("all_months") & F.col("all_channels"), F.col("_all"))
+                 .when(F.col("all_months"), F.col("_channel")).when(F.col("all_channels"), F.col("_month")).otherwise(F.col("_both")))
+    return sums.select("month", "region", "channel", *everything, "net_revenue", "gross_profit",
+                       pct("gross_profit", "net_revenue").alias("gross_margin_pct"),
+                       round_ratio("net_revenue", "orders").alias("aov"), "orders", customers.alias("active_customers"))
 
 
 def sales_integrity(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dashboard publishing jobs: each writes every dataset behind one dashboard.
 
 A dataset goes to its own folder under ``out_dir`` (replacing earlier output), so a rerun replaces
-the whole publication. Each job returns one row per dataset with the rows written, counted from
+the whole publication. Without ``out_dir`` that is one folder per job in the session's shared folder. Each job returns one row per dataset with the rows written, counted from
 the written files. Datasets that share an expensive input (the net sales fact) read it from one
 written copy instead of recomputing it per dataset; that copy also cuts the lineage, so a lost
 executor never forces the joins to run again.
@@ -13,9 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.ranking import materialize
 from ledgerlens.operators import operations, quality, retention, sales
 from ledgerlens.plans.common import tables
-from ledgerlens.session import scratch_path
+from ledgerlens.session import output_path
 
 
 def _publish(spark: SparkSession, out_dir: str, datasets: dict[str, Callable[[], DataFrame]]) -> DataFrame:
@@ -29,7 +30,7 @@ def _publish(spark: SparkSession, out_dir: str, datasets: dict[str, Callable[[],
 
 def sales_marts_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the net sales fact once and write the eight sales dashboard datasets."""
-    target = out_dir or scratch_path(spark, "sales-marts")
+    target = out_dir or output_path(spark, "sales-marts")
     lines, orders, products, customers, funnel = tables(spark, data_dir, "order_lines", "sales_orders", "products",
                                                         "shop_customers", "daily_funnel")
     fact_path = f"{target}/_sales_fact"
@@ -49,7 +50,7 @@ def sales_marts_publish(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def customer_marts_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the eight retention dashboard datasets."""
-    target = out_dir or scratch_path(spark, "customer-marts")
+    target = out_dir or output_path(spark, "customer-marts")
     tx, subs = tables(spark, data_dir, "billing_transactions", "subscribers")
     churn_path = f"{target}/monthly_churn"
 
@@ -71,8 +72,9 @@ def customer_marts_publish(spark: SparkSession, data_dir: str, out_dir: str | No
 def operations_marts_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the raw feed and write the eight operations dashboard datasets (scorecards read the
     curated shipments, not the cleaned feed)."""
-    target = out_dir or scratch_path(spark, "operations-marts")
+    target = out_dir or output_path(spark, "operations-marts")
     ships, feed = tables(spark, data_dir, "shipments", "shipment_feed")
+    counts = materialize(quality.rule_counts(feed))  # one row, behind three datasets
 
     def bands() -> DataFrame:
         card = operations.sla_bands(operations.warehouse_sla(ships), target=90, floor=80)
@@ -84,7 +86,7 @@ def operations_marts_publish(spark: SparkSession, data_dir: str, out_dir: str |
         "carrier_scorecard": lambda: operations.carrier_scorecard(ships, cost_basis="total"),
         "daily_sla_trend": lambda: operations.daily_sla_trend(ships, days=30, frame="rows"),
         "status_mix": lambda: operations.status_mix(ships),
-        "dq_scorecard_dashboard": lambda: quality.dq_scorecard(feed, "dashboard"),
-        "dq_rule_breakdown": lambda: quality.dq_rule_breakdown(feed),
-        "dq_score_band": lambda: quality.dq_score_band(feed),
+        "dq_scorecard_dashboard": lambda: quality.dq_scorecard(feed, "dashboard", counts),
+        "dq_rule_breakdown": lambda: quality.dq_rule_breakdown(feed, counts),
+        "dq_score_band": lambda: quality.dq_score_band(feed, counts=counts),
     })

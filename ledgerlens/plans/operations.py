@@ -103,3 +103,8 @@ def weekly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def operations_kpi_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fulfilment headline KPIs as (metric, value) rows."""
     return kpi_long(operations.operations_headline(_ships(spark, data_dir)))
+
+
+def sla_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a warehouse and carrier together stayed below the 90% on-time target."""
+    return operations.sla_breach_spells(_ships(spark, data_dir), days=30, target=90)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.ranking import materialize
-from ledgerlens.operators import quality
+from ledgerlens.operators import quality, reconcile, repair
 from ledgerlens.plans.common import tables
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.schemas import PRIMARY_KEYS
@@ -16,25 +18,52 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables(spark, data_dir, "shipment_feed")[0]
 
 
-def write_cleaned_feed(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
-    """Clean the feed and write two tables under ``out_dir``: ``clean`` and ``quarantine``.
+def write_sorted_out(judged: DataFrame, out_dir: str) -> None:
+    """Write rows with a ``reason`` in one pass: sound ones (no reason) under ``usable=true``, the others ``usable=false``."""
+    (judged.withColumn("usable", F.col("reason").isNull()).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("usable").parquet(out_dir))
 
-    Every row is classified once; the classified rows are checkpointed so both writes read the
-    same result. Returns the two table paths.
-    """
-    reasons = materialize(quality.rejection_reason(_feed(spark, data_dir)))
-    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    reasons.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(clean_path)
-    (reasons.where("reason IS NOT NULL").select("ingest_seq", "shipment_id", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
-    return clean_path, quarantine_path
+
+def read_sorted_out(judged: DataFrame, out_dir: str, usable: bool) -> DataFrame:
+    """The sound or the rejected rows that ``write_sorted_out`` has written of ``judged``."""
+    schema = T.StructType([*judged.schema.fields, T.StructField("usable", T.BooleanType())])
+    stored = judged.sparkSession.read.schema(schema).parquet(out_dir)
+    return stored.where(F.col("usable") == usable).drop("usable")
 
 
 def clean_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned feed and its quarantine, and return the cleaned table as written."""
+    """Write the feed as cleaned and as rejected rows, and return the cleaned ones as written."""
     target = out_dir or scratch_path(spark, "clean-shipments")
-    clean_path, _ = write_cleaned_feed(spark, data_dir, target)
-    return spark.read.parquet(clean_path)
+    judged = quality.rejection_reason(_feed(spark, data_dir))
+    write_sorted_out(judged, target)
+    return read_sorted_out(judged, target, usable=True).drop("reason")
+
+
+def repair_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the repaired feed and, apart from it, what stays unusable with its reason; return the repaired rows."""
+    target = out_dir or scratch_path(spark, "repaired-shipments")
+    judged = repair.repair_shipments(*tables(spark, data_dir, "shipment_feed", "shipments"))
+    write_sorted_out(judged, target)
+    return read_sorted_out(judged, target, usable=True).drop("reason")
+
+
+def reconcile_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the cleaned feed with the curated shipments.
+
+    Writes ``differences`` (shipment_id, field and both values) and ``missing`` (shipment_id and where it is missing),
+    and returns rows compared and mismatches per check.
+    """
+    target = out_dir or scratch_path(spark, "reconciled-shipments")
+    feed, shipments = tables(spark, data_dir, "shipment_feed", "shipments")
+    fields = [c for c in shipments.columns if c != "shipment_id"]
+    compared = materialize(reconcile.compare_tables(quality.clean_shipments(feed), shipments, "shipment_id", fields))
+    (compared.select("shipment_id", F.inline("differences"))
+     .withColumnsRenamed({"left_value": "clean_value", "right_value": "curated_value"})
+     .write.mode("overwrite").parquet(f"{target}/differences"))
+    (compared.where("not (in_left and in_right)")
+     .select("shipment_id", F.when(F.col("in_left"), "curated").otherwise("clean").alias("missing_in"))
+     .write.mode("overwrite").parquet(f"{target}/missing"))
+    return reconcile.comparison_summary(compared, fields, left="clean", right="curated")
 
 
 def shipment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

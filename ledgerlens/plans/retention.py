@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import retention
+from ledgerlens.operators import churn_risk, retention
 from ledgerlens.operators.sales import kpi_long
 from ledgerlens.plans.common import tables
 
@@ -152,3 +152,18 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_kpi_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription headline KPIs as (metric, value) rows."""
     return kpi_long(retention.subscription_headline(*_both(spark, data_dir)))
+
+
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in recurring revenue by its causes."""
+    return retention.mrr_movements(retention.clean_transactions(*_both(spark, data_dir)))
+
+
+def ltv_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per acquired subscriber by channel and months since signup, 0 to 24."""
+    return retention.ltv_payback_curve(*_both(spark, data_dir), months=24)
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned chance of every paying subscriber not to pay next month, for the latest month and the one before."""
+    return churn_risk.churn_risk_scores(*_both(spark, data_dir))

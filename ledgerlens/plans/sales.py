@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.ranking import materialize
 from ledgerlens.operators import sales
 from ledgerlens.plans.common import tables
+from ledgerlens.session import output_path
+from ledgerlens.sources.monthly import read_months, replace_month, write_months
+from ledgerlens.sources.schemas import SALES_FACT
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,3 +197,45 @@ def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_index_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue share of each product category against the share of customers who buy in it."""
     return sales.mix_index(_fact(spark, data_dir), by="category")
+
+
+def sales_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs for every month, region and channel, totals included."""
+    return sales.sales_kpi_cube(_fact(spark, data_dir))
+
+
+def product_demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily demand per product with sums over 30 days."""
+    return sales.product_demand_calendar(_fact(spark, data_dir), days=30)
+
+
+def store_sales_fact(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store the whole net sales fact by order month, replacing whatever months were stored."""
+    write_months(_fact(spark, data_dir), path, "order_date")
+
+
+def reload_sales_month(spark: SparkSession, data_dir: str, path: str, month: dt.date) -> None:
+    """Build one order month of the stored fact anew from the landing tables; other months are neither read nor written."""
+    lines, orders, products, customers = tables(spark, data_dir, "order_lines", "sales_orders", "products", "shop_customers")
+    first = month.replace(day=1)
+    last = (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    replace_month(sales.sales_fact(lines, orders, products, customers, since=str(first), until=str(last)), path, first)
+
+
+def stored_sales_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact, with the order month as column ``month``."""
+    return read_months(spark, path, SALES_FACT)
+
+
+def sales_fact_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the sales fact, reload its latest month and report what each stored month holds."""
+    path = out_dir or output_path(spark, "sales-fact")
+    store_sales_fact(spark, data_dir, path)
+    latest = stored_sales_fact(spark, path).select(F.max("month")).first()[0]
+    if latest is not None:
+        reload_sales_month(spark, data_dir, path, latest)
+    total = lambda c: F.sum(c).cast("decimal(38,2)")
+    # Read now: the next run replaces the files.
+    return materialize(stored_sales_fact(spark, path).groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders"),
+        total("gross_revenue").alias("net_revenue"), total("gross_profit").alias("gross_profit")))

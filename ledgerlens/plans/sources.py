@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import scratch_path
+from ledgerlens.session import output_path
 from ledgerlens.sources.csv import multiset_comparison, read_csv, write_csv
 from ledgerlens.sources.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.tables import load_tables, register_tables, table_profile as profile
@@ -35,7 +35,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each table is written (replacing earlier output), read back with its declared schema by column
     name, and compared with the source as a multiset of rows.
     """
-    target = out_dir or scratch_path(spark, "csv-export")
+    target = out_dir or output_path(spark, "csv-export")
     reports = []
     for name, df in load_tables(spark, data_dir).items():
         path = f"{target}/{name}"

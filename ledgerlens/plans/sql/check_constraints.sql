@@ -15,9 +15,30 @@ UNION ALL SELECT 'order_lines', 'fk_product_id', count(*) FROM order_lines l
   WHERE l.product_id IS NOT NULL AND l.product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
 UNION ALL SELECT 'billing_transactions', 'fk_customer_id', count(*) FROM billing_transactions t
   WHERE t.customer_id IS NOT NULL AND t.customer_id NOT IN (SELECT customer_id FROM subscribers WHERE customer_id IS NOT NULL)
-UNION ALL SELECT 'shop_customers', 'not_null_signup_date', count(*) FILTER (WHERE signup_date IS NULL) FROM shop_customers
-UNION ALL SELECT 'shop_customers', 'not_null_country', count(*) FILTER (WHERE country IS NULL) FROM shop_customers
-UNION ALL SELECT 'shop_customers', 'not_null_region', count(*) FILTER (WHERE region IS NULL) FROM shop_customers
-UNION ALL SELECT 'shop_customers', 'not_null_segment', count(*) FILTER (WHERE segment IS NULL) FROM shop_customers
-UNION ALL SELECT 'products', 'length_product_name', count(*) FILTER (WHERE length(product_name) > 64) FROM products
 UNION ALL SELECT 'shipments', 'status_domain', count(*) FILTER (WHERE status NOT IN ('On-time', 'Late', 'Failed')) FROM shipments
+UNION ALL SELECT 'shop_customers', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (customer_id))) AS 'not_null_\0' FROM shop_customers) ON COLUMNS(*))
+UNION ALL SELECT 'shop_customers', * FROM (UNPIVOT (SELECT count(*) FILTER (length(customer_id) > 16) AS length_customer_id FROM shop_customers) ON COLUMNS(*))
+UNION ALL SELECT 'shop_customers', * FROM (UNPIVOT (SELECT count(*) FILTER (length(country) > 64) AS length_country FROM shop_customers) ON COLUMNS(*))
+UNION ALL SELECT 'shop_customers', * FROM (UNPIVOT (SELECT count(*) FILTER (length(region) > 32) AS length_region, count(*) FILTER (length(segment) > 32) AS length_segment FROM shop_customers) ON COLUMNS(*))
+UNION ALL SELECT 'products', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (product_id))) AS 'not_null_\0' FROM products) ON COLUMNS(*))
+UNION ALL SELECT 'products', * FROM (UNPIVOT (SELECT count(*) FILTER (length(product_id) > 16) AS length_product_id FROM products) ON COLUMNS(*))
+UNION ALL SELECT 'products', * FROM (UNPIVOT (SELECT count(*) FILTER (length(product_name) > 64) AS length_product_name FROM products) ON COLUMNS(*))
+UNION ALL SELECT 'products', * FROM (UNPIVOT (SELECT count(*) FILTER (length(category) > 32) AS length_category FROM products) ON COLUMNS(*))
+UNION ALL SELECT 'sales_orders', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (order_id, customer_id))) AS 'not_null_\0' FROM sales_orders) ON COLUMNS(*))
+UNION ALL SELECT 'sales_orders', * FROM (UNPIVOT (SELECT count(*) FILTER (length(order_id) > 16) AS length_order_id, count(*) FILTER (length(customer_id) > 16) AS length_customer_id, count(*) FILTER (length(status) > 16) AS length_status FROM sales_orders) ON COLUMNS(*))
+UNION ALL SELECT 'sales_orders', * FROM (UNPIVOT (SELECT count(*) FILTER (length(channel) > 32) AS length_channel FROM sales_orders) ON COLUMNS(*))
+UNION ALL SELECT 'order_lines', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (order_item_id, order_id, product_id))) AS 'not_null_\0' FROM order_lines) ON COLUMNS(*))
+UNION ALL SELECT 'order_lines', * FROM (UNPIVOT (SELECT count(*) FILTER (length(order_id) > 16) AS length_order_id, count(*) FILTER (length(product_id) > 16) AS length_product_id FROM order_lines) ON COLUMNS(*))
+UNION ALL SELECT 'daily_funnel', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (date, channel))) AS 'not_null_\0' FROM daily_funnel) ON COLUMNS(*))
+UNION ALL SELECT 'daily_funnel', * FROM (UNPIVOT (SELECT count(*) FILTER (length(channel) > 32) AS length_channel FROM daily_funnel) ON COLUMNS(*))
+UNION ALL SELECT 'subscribers', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (customer_id))) AS 'not_null_\0' FROM subscribers) ON COLUMNS(*))
+UNION ALL SELECT 'subscribers', * FROM (UNPIVOT (SELECT count(*) FILTER (length(customer_id) > 16) AS length_customer_id, count(*) FILTER (length(plan) > 16) AS length_plan FROM subscribers) ON COLUMNS(*))
+UNION ALL SELECT 'subscribers', * FROM (UNPIVOT (SELECT count(*) FILTER (length(country) > 8) AS length_country FROM subscribers) ON COLUMNS(*))
+UNION ALL SELECT 'subscribers', * FROM (UNPIVOT (SELECT count(*) FILTER (length(acq_channel) > 32) AS length_acq_channel FROM subscribers) ON COLUMNS(*))
+UNION ALL SELECT 'billing_transactions', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (transaction_id, customer_id))) AS 'not_null_\0' FROM billing_transactions) ON COLUMNS(*))
+UNION ALL SELECT 'billing_transactions', * FROM (UNPIVOT (SELECT count(*) FILTER (length(customer_id) > 16) AS length_customer_id, count(*) FILTER (length(plan) > 16) AS length_plan FROM billing_transactions) ON COLUMNS(*))
+UNION ALL SELECT 'billing_transactions', * FROM (UNPIVOT (SELECT count(*) FILTER (length(type) > 32) AS length_type FROM billing_transactions) ON COLUMNS(*))
+UNION ALL SELECT 'shipments', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (shipment_id, delivery_date))) AS 'not_null_\0' FROM shipments) ON COLUMNS(*))
+UNION ALL SELECT 'shipments', * FROM (UNPIVOT (SELECT count(*) FILTER (length(shipment_id) > 16) AS length_shipment_id, count(*) FILTER (length(order_id) > 16) AS length_order_id, count(*) FILTER (length(warehouse_id) > 16) AS length_warehouse_id, count(*) FILTER (length(status) > 16) AS length_status FROM shipments) ON COLUMNS(*))
+UNION ALL SELECT 'shipments', * FROM (UNPIVOT (SELECT count(*) FILTER (length(warehouse_city) > 64) AS length_warehouse_city FROM shipments) ON COLUMNS(*))
+UNION ALL SELECT 'shipments', * FROM (UNPIVOT (SELECT count(*) FILTER (length(region) > 32) AS length_region, count(*) FILTER (length(carrier) > 32) AS length_carrier, count(*) FILTER (length(product_line) > 32) AS length_product_line FROM shipments) ON COLUMNS(*))

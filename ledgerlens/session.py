@@ -65,3 +65,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def output_path(spark: SparkSession, job: str) -> str:
+    """Where a job of this session puts its output if not told otherwise: one folder per job, which it replaces."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{job}"

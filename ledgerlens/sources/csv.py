@@ -26,7 +26,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 # The reader maps a quoted empty field to this marker (its default would make it NULL, like an
-# unquoted one), and ``read_csv`` turns the marker back into the empty string.
+# unquoted one), and ``read_csv`` turns the marker back into the empty string. A text that consists of
+# markers is written with one more, which reading takes off again, so that no text can be mistaken for one.
 _EMPTY_MARK = "\u0001"
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "inferSchema": "false",
                 "mode": "FAILFAST"}
@@ -34,7 +35,9 @@ READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV under ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    text = lambda c: F.when(F.col(c).rlike(f"^{_EMPTY_MARK}+$"), F.concat(c, F.lit(_EMPTY_MARK))).otherwise(F.col(c))
+    marked = df.select(*(text(c).alias(c) if kind == "string" else c for c, kind in df.dtypes))
+    marked.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,7 +53,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             return F.lit(None).cast(f.dataType)
         text = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            return F.when(text == _EMPTY_MARK, F.lit("")).otherwise(text)
+            return F.when(text.rlike(f"^{_EMPTY_MARK}+$"), text.substr(F.lit(2), F.length(text))).otherwise(text)
         return F.when(text != _EMPTY_MARK, text).cast(f.dataType)
 
     return raw.select([field(f).alias(f.name) for f in schema.fields])

@@ -44,6 +44,9 @@ _SHIPMENT_FIELDS = (
     ("status", _S),
 )
 SHIPMENTS = _struct(*_SHIPMENT_FIELDS)
+SALES_FACT = _struct(("order_item_id", _L), ("order_id", _S), ("order_date", _D), ("customer_id", _S), ("channel", _S),
+                     ("status", _S), ("product_id", _S), ("category", _S), ("quantity", _I), ("gross_revenue", _money(21)),
+                     ("cost", _money(21)), ("gross_profit", _money(22)), ("country", _S), ("region", _S), ("segment", _S))
 SHIPMENT_FEED = _struct(*_SHIPMENT_FIELDS, ("ingest_seq", _L), ("load_timestamp", _TS))
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {

@@ -28,6 +28,8 @@ RULES = {
     "unknown_carrier_rows": lambda: quality.unknown_carrier(null_fails=False),
 }
 
+ALERTS = "ship_date date, rows_total long, dq_score_pct double, alert boolean, ship_month date"
+
 
 def _key_rows(batch: DataFrame, batch_id: int) -> DataFrame:
     dated = batch.where(F.col("ship_date").isNotNull()).withColumn("ship_date", F.col("ship_date").cast("date"))
@@ -75,6 +77,7 @@ def start_dq_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
                     files_per_batch: int | None = None, available_now: bool = True,
                     threshold: float = 95) -> StreamingQuery:
     """Start maintaining per-ship-date scores for feed files landing under ``landing_dir``."""
+    spark.createDataFrame([], ALERTS).write.mode("ignore").parquet(f"{out_dir}/alerts")  # so that it can be read at once
     reader = spark.readStream.schema(SHIPMENT_FEED)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -85,6 +88,5 @@ def start_dq_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
 
 
 def alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current per-ship-date scores."""
-    return (spark.read.parquet(f"{out_dir}/alerts")
-            .select(F.col("ship_date").cast("date"), "rows_total", "dq_score_pct", "alert"))
+    """The current per-ship-date scores; no rows as long as none has landed."""
+    return spark.read.schema(ALERTS).parquet(f"{out_dir}/alerts").select("ship_date", "rows_total", "dq_score_pct", "alert")
