@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 #: Elements whose text is never shown as part of a page.
 UNSEEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(?P<close2>/?)(?P<tag2>[a-z][^\s/>]*)(?P<more2>[^>]*)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -41,6 +41,8 @@ MARKUP_ODDS = 6.0
 NEIGHBOUR = 0.5
 SAME_PARENT = 1.0
 SAMPLE_PAGES = 2_000
+#: Elements nested deeper than this count as children of the one at this depth, as in browsers.
+MAX_DEPTH = 512
 
 
 @dataclass
@@ -66,8 +68,8 @@ def _purposes(elements: list[Element], sizes: list[int]) -> list[int]:
     """What the markup says of each element: 1 content, -1 boilerplate, 0 unknown. ``sizes``: characters directly in it.
 
     An article or main that holds a large part of what such elements hold is content wherever it stands, and names
-    such as ``with-comments`` say nothing on the elements around it. Short ones, such as teasers of related pages,
-    and articles inside an article, which are comments on it, follow the elements around them. On pages without
+    such as ``with-comments`` say nothing on the elements around it. Short ones beside it, such as teasers of related
+    pages, are judged by their wording; articles inside an article, which are comments on it, follow what is around them. On pages without
     article or main, names count for nothing on an element around nearly all text.
     """
     n = len(elements)
@@ -96,6 +98,8 @@ def _purposes(elements: list[Element], sizes: list[int]) -> list[int]:
         elif (outer < 0 or e.tag in BOILERPLATE and not (frame and e.tag == "form") or e.named and not frame
               or e.tag == "header" and outer == 0):
             purposes[i] = -1
+        elif e.tag == "article" and article[i] == i and any(elements[c].tag == "article" for c in chosen):
+            purposes[i] = 0  # a teaser or a short part of the content: its wording decides
         else:
             purposes[i] = 1 if e.tag in CONTENT else outer
     return purposes
@@ -120,7 +124,8 @@ def page_blocks(page: str | None) -> list[Block]:
         pieces.append(text)
         linked += len(text) if any(e[0] == "a" for e in stack[-4:]) else 0
 
-    for m in _TOKEN.finditer(page):
+    # As in browsers, a tag that never ends takes the rest of the page. It also keeps reading linear.
+    for m in _TOKEN.finditer(page + ">"):
         take(page[done:m.start()])
         done = m.end()
         tag = (m["tag"] or m["tag2"] or "").lower()
@@ -139,7 +144,8 @@ def page_blocks(page: str | None) -> list[Block]:
                 while len(stack) > 1 and (stack[-1][0] in INLINE or stack[-1][0] == "p"):
                     stack.pop()
             elements.append(Element(tag, stack[-1][1], _named(m["more"] or m["more2"] or "")))
-            stack.append((tag, len(elements) - 1))
+            if len(stack) < MAX_DEPTH:
+                stack.append((tag, len(elements) - 1))
     take(page[done:])
     flush()
     sizes = [0] * len(elements)

@@ -117,3 +117,12 @@ def test_probing_returns_every_code_within_the_radius():
     for radius in (0, 7, 20, 27, 64):
         expected = np.flatnonzero(np.bitwise_count(table ^ table[3]).sum(axis=1) <= radius)
         assert index.within(table[3], radius).tolist() == expected.tolist()
+
+
+def test_icons_teasers_and_broken_pages():
+    odds = {"sentence True": 1.0, "sentence False": -2.0}
+    words = "A long article about boats, which says much of them. " * 5
+    page = f"<nav><svg class='i'/></nav><main><article>{words}</article><article class=teaser>Read more</article></main>"
+    assert main_text.main_text(page, odds) == words.strip()
+    for piece in ("<a ", "<div>", "<div>x", "</b>", "<!"):  # takes hours if time grows with the square of the length
+        main_text.main_text(piece * (1_000_000 // len(piece)), odds)
