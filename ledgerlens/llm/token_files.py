@@ -19,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,6 +38,8 @@ ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r
                         r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Words remembered per Python worker; when full, the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: Longer words, and texts encoded whole, are not remembered.
+LONGEST_WORD = 64
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -91,7 +94,11 @@ class WordEncoder:
         ids = np.array(found.ids, "<u4").tobytes()
         ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, int), minlength=len(new)))).tolist()
         self.known.update((word, ids[a:b]) for word, a, b in zip(new, chain([0], ends), ends))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self.known[word]
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -136,7 +143,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str | None = None, folder
                       + np.array([missing if d is None else d for d in doc_ids], "<i8").tobytes()
                       + np.array(lengths, "<u8").tobytes() + struct.pack(TAIL, offset, len(starts), len(doc_ids)))
         if doc_ids:
-            yield pa.record_batch([[int(path.rpartition("/")[2][5:10])], [path], [sum(lengths)]], ["number", "path", "n_ids"])
+            yield pa.record_batch([[TaskContext.get().partitionId()], [path], [sum(lengths)]], ["number", "path", "n_ids"])
 
     ordered = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", F.xxhash64("text")))
