@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 MARK = "▁"
 TOKENS = "struct<ids:array<int>,decoded:string>"
 _TOKENS = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-#: Words remembered per Python worker; when full, the memory starts afresh.
-REMEMBERED_WORDS = 800_000
+#: Memory for encoded words per Python worker; when full, it starts afresh.
+REMEMBERED_BYTES = 64_000_000
+#: What a remembered word takes beside its characters and ids; longer words than this are not remembered.
+WORD_BYTES, LONGEST_WORD = 200, 64
 
 
 class MergeEncoder:
@@ -44,6 +46,7 @@ class MergeEncoder:
         self.letters = f"[{re.escape(''.join(sorted({c for c in chain.from_iterable(self.pieces) if c.isalpha()})))}]"
         self.words = re.compile(self._word_pattern())
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _word_pattern(self) -> str:
         """The finest cut that no piece crosses: letters from other characters, else at word marks, else none."""
@@ -83,16 +86,22 @@ class MergeEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         split = [self.words.findall(t) for t in self.library.normalize(texts)]
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.known.clear()
+            self.held = 0
         new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
-        found = [self.merge(w) for w in new]
-        self._check(new, found)
+        found = self._checked(new, [self.merge(w) for w in new])
         self.known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(new, found))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        encoded = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        for word, ids in zip(new, found):
+            if len(word) > LONGEST_WORD:
+                del self.known[word]
+            else:
+                self.held += WORD_BYTES + len(word) + 4 * len(ids)
+        return encoded
 
-    def _check(self, words: list[str], found: list[list[int]]) -> None:
-        """Compare with the library, whose answer holds.
+    def _checked(self, words: list[str], found: list[list[int]]) -> list[list[int]]:
+        """The ids ``found`` for each word, or those of the library where it disagrees: its answer holds.
 
         The library puts a mark before a text by itself. A word without one therefore follows another word, a
         letter or a comma, from which it is independent.
@@ -100,9 +109,7 @@ class MergeEncoder:
         lead = ["" if w[0] == MARK else "," if re.match(self.letters, w) else "a" for w in words]
         skip = {c: len(self.library.encode(c)) for c in ("", ",", "a")}
         texts = [(c + w).removeprefix(MARK).replace(MARK, " ") for c, w in zip(lead, words)]
-        for word, c, own, ids in zip(words, lead, found, self.library.encode(texts, num_threads=1)):
-            if ids and ids[skip[c]:] != own:
-                raise ValueError(f"the merge agenda and the sentencepiece library disagree on {word!r}")
+        return [ids[skip[c]:] if ids else own for c, own, ids in zip(lead, found, self.library.encode(texts, num_threads=1))]
 
 
 @lru_cache(maxsize=1)
