@@ -149,6 +149,24 @@ def _may_link(one: str, other: str, percent: int) -> Column:
     return (100 + percent) * F.least(n - p, m - q) >= percent * (n + m)
 
 
+def _distinct_lists(lists: DataFrame) -> DataFrame:
+    """The lists worth merging, with ``hub``, the smallest document of each: gram, doc_id, n, p, hub.
+
+    Most lists have one document only and end here. A passage that several documents share gives many lists with the
+    same documents; the first of them, which all these documents have before the others, stands for all. Equal members
+    are told by hashes, like equal shingles.
+    """
+    several = (lists.groupBy("gram").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+               .where("first < last").select("gram"))
+    shared = rewritten(lists.join(several, "gram"), "shared-lists")
+    found = shared.groupBy("gram").agg(
+        F.min(F.struct("doc_id", "n", "p")).alias("hub"), F.max("doc_id").alias("last"), F.count("*").alias("k"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.sum(F.hash("doc_id").cast("long")).alias("y"), F.sum("p").alias("place"))
+    distinct = (found.groupBy("hub.doc_id", "last", "k", "x", "y").agg(F.min(F.struct("place", "gram", "hub")).alias("one"))
+                .select("one.gram", "one.hub"))
+    return rewritten(shared.join(distinct, "gram"), "distinct-lists")
+
+
 def _outside_meetings(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from different components of ``groups`` that share a list and may still be linked."""
     parts = rewritten(lists.join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -175,9 +193,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     described = short_lists(docs, size, percent)
     lists = (described.where(F.col("short").isNotNull())
              .select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("short").alias("p", "gram")))
-    # Most lists have one document only; they end here.
-    first = lists.groupBy("gram").agg(F.min(F.struct("doc_id", "n", "p")).alias("hub"), F.max("doc_id").alias("last"))
-    shared = rewritten(lists.join(first.where("hub.doc_id < last"), "gram").drop("last"), "shared-lists")
+    shared = _distinct_lists(lists)
     to_hub = (shared.where(F.col("doc_id") != F.col("hub.doc_id")).where(_may_link("{}", "hub.{}", percent))
               .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = materialize(linked(to_hub, docs, size, percent)
