@@ -194,10 +194,18 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
                            (~failed & ~_any(rules, features(F.col("stats")))).alias("kept"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns unchanged."""
-    measured = materialize(with_statistics(docs.select("doc_id", "text"))
-                           .select(F.struct("row.doc_id").alias("row"), "stats"))
+def keep_good_documents(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` that the base limits and learned rules keep, with all their columns unchanged.
+
+    Rules are learned from about ``sample`` labelled documents, chosen by hash of the id, so that only their texts are
+    measured twice. Null and empty texts fail the base limits and go; repeated rows are judged each for itself; an empty
+    table gives an empty result.
+    """
+    share = -(-labels.count() // sample) or 1
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+    # Of bounded size by the sample, so the texts stay where they are.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels.select("doc_id").distinct()), "doc_id", "left_semi")
+    measured = materialize(with_statistics(labelled).select(F.struct("row.doc_id").alias("row"), "stats"))
     rules = learn_from_labels(measured, labels)
     good = ~base_failed(F.col("stats")) & ~_any(rules, features(F.col("stats")))
     # Always true, but not deterministic: so the filter stays above the statistics instead of being pushed

@@ -212,3 +212,16 @@ def test_packed_blocks_keep_every_value():
     for ids in ([0], [7] * 50, [2**32 - 1, 0], [*range(100), 2**31], rng.integers(0, 60_000, 4096), rng.integers(0, 2**32, 999)):
         ids = np.array(ids, np.uint32)
         assert token_files.unpack(token_files.pack(ids)).tolist() == ids.tolist()
+
+
+def test_pipeline_from_documents_to_tokens(spark, tmp_path):
+    """Good documents pass once each, without their personal data; bad ones and copies do not."""
+    import corpus_pipeline
+
+    good = [(i, prose(i, 120, 5000) + (" write to me@example.com" if i == 0 else "")) for i in range(40)]
+    texts = good + [(100, good[3][1]), (101, "spam spam spam " * 40), (102, None), (103, "too short")]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(40)] + [(101, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(rows) == {i for i, _ in good} and "me@example" not in rows[0].decoded
+    assert sum(t.count("w") for t in (r.decoded for r in rows.values())) > 0.8 * 40 * 120
