@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from ledgerlens.operators import quality
 from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.schemas import SHIPMENT_FEED
 from ledgerlens.streaming import dq_alerts, feed_cleaning
 
 
@@ -58,3 +59,11 @@ def test_stream_alerts_equal_batch_alerts_with_late_rows(spark):
     batch = quality.daily_dq_alerts(feed)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_alerts_of_an_empty_feed(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.createDataFrame([], SHIPMENT_FEED).write.parquet(landing)
+    for _ in range(2):  # also after a restart
+        dq_alerts.start_dq_alerts(spark, landing, out, str(tmp_path / "progress")).awaitTermination()
+        assert dq_alerts.alerts_table(spark, out).collect() == []
