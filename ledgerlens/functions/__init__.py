@@ -1,8 +1,8 @@
 """Column helpers: exact ratios and rounding, calendar arithmetic, distributed ranks."""
 
-from ledgerlens.functions.metrics import (count_where, month_diff, month_start, pct, round_half_up,
-                                          round_ratio)
-from ledgerlens.functions.ranking import global_rank, ntile_of_rank, rank_quantile_bin
+from ledgerlens.functions.metrics import (count_where, month_diff, month_start, pct, ratio_money,
+                                          round_half_up, round_ratio)
+from ledgerlens.functions.ranking import bin_by_rank, global_rank, ntile_ends, quantile_ends
 
-__all__ = ["count_where", "month_diff", "month_start", "pct", "round_half_up", "round_ratio",
-           "global_rank", "ntile_of_rank", "rank_quantile_bin"]
+__all__ = ["bin_by_rank", "count_where", "global_rank", "month_diff", "month_start", "ntile_ends", "pct", "quantile_ends",
+           "ratio_money", "round_half_up", "round_ratio"]

@@ -7,6 +7,8 @@ are computed with decimal integer arithmetic and only the final, rounded figure
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def round_ratio(num: Column | str, den: Column | str, scale: int = 2, factor: in
     return F.when(d != 0, value)
 
 
+def ratio_money(num: Column | str, den: Column | str) -> Column:
+    """``num / den`` rounded half-up to 2 places as an exact decimal, for shares of money that must add up again.
+
+    The rules of ``round_ratio`` hold: exact inputs, NULL on a zero denominator.
+    """
+    n, d = _col(num).cast(_EXACT), _col(den).cast(_EXACT)
+    cents = _floor_div(F.abs(n) * F.lit(200) + F.abs(d), F.abs(d) * F.lit(2))
+    signed = F.when((n < 0) != (d < 0), -cents).otherwise(cents)
+    return F.when(d != 0, (signed * F.lit(Decimal("0.01"))).cast("decimal(38,2)"))
+
+
 def pct(num: Column | str, den: Column | str, scale: int = 2) -> Column:
     """``100 * num / den`` rounded half-up to ``scale`` places; NULL on a zero denominator."""
     return round_ratio(num, den, scale=scale, factor=100)

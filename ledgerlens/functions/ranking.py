@@ -52,26 +52,26 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
             .drop("_part", "_offset", "_row_id"))
 
 
-def ntile_of_rank(rank: Column | str, n: Column | str, tiles: int) -> Column:
-    """SQL ``NTILE(tiles)`` from a 1-based rank among ``n`` rows.
+def ntile_ends(rows: int, tiles: int) -> list[int]:
+    """The last rank of every tile but the last, as SQL ``NTILE(tiles)`` divides ``rows``: larger tiles come first."""
+    size, larger = divmod(rows, tiles)
+    return [size * tile + min(tile, larger) for tile in range(1, tiles)]
 
-    With q = n div tiles and e = n mod tiles, the first e tiles hold q + 1 rows and the rest q.
+
+def quantile_ends(rows: int, bins: int) -> list[int]:
+    """The last rank of every bin but the last, with equal-width bins over the ranks 1 to ``rows``, both on an edge.
+
+    This is how a quantile cut of distinct ranks assigns bins: an edge belongs to the lower bin.
     """
-    r = F.col(rank) if isinstance(rank, str) else rank
-    total = F.col(n) if isinstance(n, str) else n
-    q = F.floor(total / tiles)
-    e = total - q * tiles
-    big = e * (q + 1)
-    return (F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1)
-            .otherwise(e + F.floor((r - big - 1) / q) + 1)).cast("int")
+    return [tile * max(rows - 1, 0) // bins + 1 for tile in range(1, bins)]
 
 
-def rank_quantile_bin(rank: Column | str, n: Column | str, bins: int = 3) -> Column:
-    """Equal-width bin of a rank on [1, n]: ``max(1, ceil(bins (r - 1) / (n - 1)))``, 1 when n = 1.
+def bin_by_rank(df: DataFrame, key: Column, ends: Sequence[int]) -> Column:
+    """The bin (from 1) of each row by its place under ``key``, which no two rows share; ``ends`` are last places of bins.
 
-    This is how a quantile cut of distinct ranks assigns bins (ranks sit on the bin edges exactly).
+    Only the keys are sorted, and only those at ``ends`` are kept. Rows are then compared with them where they are, so
+    nothing is joined. The result is a column for ``df`` itself.
     """
-    r = F.col(rank) if isinstance(rank, str) else rank
-    total = F.col(n) if isinstance(n, str) else n
-    raw = F.ceil((r - 1) * bins / (total - 1))
-    return F.when(total <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw)).cast("int")
+    ranked = global_rank(df.select(key.alias("_key")), [F.col("_key").asc()])
+    at = lambda end: ranked.where(F.col("rank") == end).select("_key").scalar()
+    return sum(((key > at(end)).cast("int") for end in ends), F.lit(1))

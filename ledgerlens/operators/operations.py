@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.metrics import count_where, pct, round_half_up, round_ratio
+from ledgerlens.functions.metrics import count_where, pct, ratio_money, round_half_up, round_ratio
+from ledgerlens.functions.ranking import materialize
 
 ON_TIME, LATE, FAILED = "On-time", "Late", "Failed"
 MICROS_PER_DAY = 86_400_000_000
@@ -225,3 +226,43 @@ def sla_breach_spells(shipments: DataFrame, days: int = 30, target: int = 90, mi
     return (below.withColumn("_spell", spell).groupBy(*pair, "_spell")
             .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("ship_days"),
                  F.min(pct("_good", "_n")).alias("lowest_pct"), (F.max("day") == F.max("_latest")).alias("ongoing")).drop("_spell"))
+
+
+def late_shipment_causes(shipments: DataFrame, promise_days: int = 7) -> DataFrame:
+    """Whether late deliveries come from slow processing or slow transit, per warehouse and carrier.
+
+    A stage is to blame if the shipment would have kept the promise with that stage at its mean over all shipments.
+    """
+    mean = lambda c: ratio_money(F.sum(c), F.count(c)).alias(c)
+    usual = shipments.select(F.struct(mean("processing_days"), mean("transit_days"))).scalar()
+    late = F.col("status") == LATE
+    kept = lambda stage: F.col("total_days") - F.col(stage) + F.col(f"_usual.{stage}") <= promise_days
+    processing, transit = kept("processing_days"), kept("transit_days")
+    return (shipments.withColumn("_usual", usual).groupBy("warehouse_id", "carrier")
+            .agg(F.count(F.lit(1)).alias("shipments"), count_where(late).alias("late"),
+                 count_where(late & processing & ~transit).alias("processing_only"),
+                 count_where(late & transit & ~processing).alias("transit_only"),
+                 count_where(late & processing & transit).alias("either"),
+                 count_where(late & ~processing & ~transit).alias("neither")))
+
+
+def carrier_switch_cases(shipments: DataFrame, failure_cost: float = 40) -> DataFrame:
+    """What moving a warehouse's shipments from one carrier to another would cost and save.
+
+    The moved shipments are taken to do as well as the new carrier's own at that warehouse; ``failure_cost`` is the
+    damage of one failed shipment. Values are not rounded.
+    """
+    share = lambda status: F.count_if(F.col("status") == status) / F.count(F.lit(1))
+    carriers = materialize(shipments.groupBy("warehouse_id", "carrier").agg(  # one row per carrier at a warehouse
+        F.count(F.lit(1)).alias("shipments"), (F.sum("shipping_cost").cast("double") / F.count("shipping_cost")).alias("cost"),
+        share(ON_TIME).alias("on_time"), share(FAILED).alias("failed")))
+    now = carriers.withColumnRenamed("carrier", "from_carrier")
+    then = carriers.select("warehouse_id", F.col("carrier").alias("to_carrier"),
+                           *(F.col(c).alias(f"_{c}") for c in ("cost", "on_time", "failed")))
+    moved = F.col("shipments")
+    return (now.join(then, "warehouse_id").where("from_carrier <> to_carrier")
+            .select("warehouse_id", "from_carrier", "to_carrier", "shipments",
+                    (moved * (F.col("_cost") - F.col("cost"))).alias("extra_cost"),
+                    (moved * (F.col("_on_time") - F.col("on_time"))).alias("extra_on_time"),
+                    (moved * (F.col("failed") - F.col("_failed"))).alias("failures_avoided"))
+            .withColumn("net_saving", failure_cost * F.col("failures_avoided") - F.col("extra_cost")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import fill_calendar
 from ledgerlens.functions.metrics import month_diff, month_start, pct, round_ratio
-from ledgerlens.functions.ranking import global_rank, materialize, ntile_of_rank, rank_quantile_bin
+from ledgerlens.functions.ranking import bin_by_rank, global_rank, materialize, ntile_ends, quantile_ends
 
 MONEY = "decimal(38,2)"
 FINE = "decimal(38,18)"
@@ -307,38 +307,41 @@ def rfm_values(tx: DataFrame) -> DataFrame:
             .select("customer_id", F.datediff(as_of, "_last").cast("int").alias("recency"), "frequency", "monetary"))
 
 
+def _best_first(column: str) -> Column:
+    """Sorts the highest value first, ties by customer id."""
+    return F.struct((-F.col(column)).alias("value"), "customer_id")
+
+
 def rfm_scores_ntile(tx: DataFrame) -> DataFrame:
     """R, F and M each cut into three equal-count tiles (``NTILE(3)``), 1 best, ties by customer id."""
     values = materialize(rfm_values(tx))
-    n = values.select(F.count(F.lit(1))).scalar()
-    r = global_rank(values, [F.col("recency").asc(), F.col("customer_id").asc()], "_r")
-    f = global_rank(values.select("customer_id", "frequency"),
-                    [F.col("frequency").desc(), F.col("customer_id").asc()], "_f").select("customer_id", "_f")
-    m = global_rank(values.select("customer_id", "monetary"),
-                    [F.col("monetary").desc(), F.col("customer_id").asc()], "_m").select("customer_id", "_m")
-    scored = r.join(f, "customer_id").join(m, "customer_id").withColumn("_n", n)
-    return scored.select("customer_id", "recency", "frequency", "monetary",
-                         ntile_of_rank("_r", "_n", 3).alias("r_score"), ntile_of_rank("_f", "_n", 3).alias("f_score"),
-                         ntile_of_rank("_m", "_n", 3).alias("m_score"))
+    ends = ntile_ends(values.count(), 3)
+    return values.select("*", bin_by_rank(values, F.struct("recency", "customer_id"), ends).alias("r_score"),
+                         bin_by_rank(values, _best_first("frequency"), ends).alias("f_score"),
+                         bin_by_rank(values, _best_first("monetary"), ends).alias("m_score"))
 
 
 def rfm_scores_quantile(tx: DataFrame) -> DataFrame:
     """Quantile-cut RFM scores: recency by its interpolated terciles (ties stay together), frequency
     and monetary by equal-width bins of their ascending rank, so the highest values score 1."""
     values = materialize(rfm_values(tx))
-    n = values.select(F.count(F.lit(1))).scalar()
+    ends = quantile_ends(values.count(), 3)
     cuts = values.select(F.percentile("recency", [1.0 / 3.0, 2.0 / 3.0])).scalar()
-    f = global_rank(values.select("customer_id", "frequency"),
-                    [F.col("frequency").asc(), F.col("customer_id").asc()], "_f").select("customer_id", "_f")
-    m = global_rank(values.select("customer_id", "monetary"),
-                    [F.col("monetary").asc(), F.col("customer_id").asc()], "_m").select("customer_id", "_m")
-    scored = (values.join(f, "customer_id").join(m, "customer_id")
-              .withColumns({"_n": n, "_cuts": cuts})
-              .withColumns({"_q1": F.col("_cuts")[0], "_q2": F.col("_cuts")[1]}))
-    r_score = F.when(F.col("recency") <= F.col("_q1"), 1).when(F.col("recency") <= F.col("_q2"), 2).otherwise(3)
-    return scored.select("customer_id", "recency", "frequency", "monetary", r_score.cast("int").alias("r_score"),
-                         (4 - rank_quantile_bin("_f", "_n", 3)).cast("int").alias("f_score"),
-                         (4 - rank_quantile_bin("_m", "_n", 3)).cast("int").alias("m_score"))
+    r_score = F.when(F.col("recency") <= F.col("_cuts")[0], 1).when(F.col("recency") <= F.col("_cuts")[1], 2).otherwise(3)
+    from_top = lambda column: (4 - bin_by_rank(values, F.struct(column, "customer_id"), ends)).alias(f"{column[0]}_score")
+    return (values.withColumn("_cuts", cuts)
+            .select(*values.columns, r_score.alias("r_score"), from_top("frequency"), from_top("monetary")))
+
+
+def at_risk_save_list(scores: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Lapsed subscribers who used to pay often (``At Risk``), highest spender first, with what a caller needs to know.
+
+    ``priority`` is the place on the list. Customers unknown among ``subscribers`` stay on it without attributes.
+    """
+    lapsed = scores.where("r_score = 3 AND f_score = 1").select("customer_id", "recency", "frequency", "monetary")
+    ranked = global_rank(lapsed, [F.col("monetary").desc(), F.col("customer_id").asc()], "priority")
+    return (ranked.join(subscribers.select("customer_id", "plan", "acq_channel", "country"), "customer_id", "left")
+            .select("customer_id", "priority", "recency", "frequency", "monetary", "plan", "acq_channel", "country"))
 
 
 def rfm_segments(scores: DataFrame, rules: str = "sql") -> DataFrame:

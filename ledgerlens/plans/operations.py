@@ -108,3 +108,13 @@ def operations_kpi_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def sla_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which a warehouse and carrier together stayed below the 90% on-time target."""
     return operations.sla_breach_spells(_ships(spark, data_dir), days=30, target=90)
+
+
+def late_shipment_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late deliveries by the stage to blame, per warehouse and carrier, against the 7-day promise."""
+    return operations.late_shipment_causes(_ships(spark, data_dir), promise_days=7)
+
+
+def carrier_switch_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and benefit of every carrier switch at every warehouse, at 40 per failed shipment."""
+    return operations.carrier_switch_cases(_ships(spark, data_dir), failure_cost=40)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.metrics import month_start
 from ledgerlens.functions.ranking import materialize
-from ledgerlens.operators import quality, reconcile, repair
+from ledgerlens.operators import history, quality, reconcile, repair
 from ledgerlens.plans.common import tables
 from ledgerlens.session import scratch_path
-from ledgerlens.sources.schemas import PRIMARY_KEYS
+from ledgerlens.sources.schemas import PRIMARY_KEYS, SHIPMENTS
 from ledgerlens.sources.tables import load_tables
 
 
@@ -145,3 +146,34 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the declared constraints on all landing tables."""
     loaded = load_tables(spark, data_dir, list(PRIMARY_KEYS))
     return quality.check_constraints(loaded, PRIMARY_KEYS)
+
+
+VERSIONS = T.StructType([SHIPMENTS["shipment_id"], T.StructField("version", T.LongType()), *SHIPMENTS.fields[1:],
+                         T.StructField("valid_from", T.TimestampNTZType()), T.StructField("load", T.IntegerType())])
+
+
+def add_to_shipment_history(rows: DataFrame, path: str, load: int) -> None:
+    """Add feed rows to the stored history as load number ``load``, the first being 0.
+
+    They must be newer than those of lower loads. Each load has its own folder, so repeating one replaces it and
+    touches no other.
+    """
+    spark = rows.sparkSession
+    known = spark.read.schema(VERSIONS).parquet(path).where(F.col("load") < load).drop("load") if load else None
+    found = history.new_versions(rows, "shipment_id", "load_timestamp", "ingest_seq", known)
+    found.write.mode("overwrite").parquet(f"{path}/load={load}")
+
+
+def stored_shipment_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of every shipment with the time in which it held."""
+    return history.with_ends(spark.read.schema(VERSIONS).parquet(path).drop("load"), "shipment_id")
+
+
+def shipment_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the versions of all shipments, first those loaded before the latest month, then that month's."""
+    feed, path = _feed(spark, data_dir), scratch_path(spark, "shipment-history")
+    latest = feed.select(month_start(F.max("load_timestamp"))).scalar()
+    dated = feed.withColumn("_latest", latest)
+    for load, part in enumerate(("load_timestamp < _latest", "load_timestamp >= _latest")):
+        add_to_shipment_history(dated.where(part).drop("_latest"), path, load)
+    return stored_shipment_history(spark, path)

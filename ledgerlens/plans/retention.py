@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import churn_risk, retention
+from ledgerlens.functions.ranking import materialize
+from ledgerlens.operators import billing, churn_risk, retention
 from ledgerlens.operators.sales import kpi_long
 from ledgerlens.plans.common import tables
+from ledgerlens.session import output_path
 
 
 def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -167,3 +169,26 @@ def ltv_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance of every paying subscriber not to pay next month, for the latest month and the one before."""
     return churn_risk.churn_risk_scores(*_both(spark, data_dir))
+
+
+def at_risk_save_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call list of At Risk subscribers, highest spender first."""
+    tx, subscribers = _both(spark, data_dir)
+    return retention.at_risk_save_list(retention.rfm_scores_quantile(tx), subscribers)
+
+
+def billing_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reconcile scheduled with posted charges per month, and write the lists to act on.
+
+    ``charges`` holds every posted charge, divided by verdict: refund those under ``verdict=duplicated``, trace those
+    under ``verdict=unmatched``. ``rebill`` holds the missed charges. Earlier output is replaced.
+    """
+    tx, subscribers = _both(spark, data_dir)
+    out = out_dir or output_path(spark, "billing-reconciliation")
+    judged, missed = billing.judged_charges(tx, subscribers), retention.missed_charges(tx, subscribers)
+    (judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(f"{out}/charges"))
+    missed.write.mode("overwrite").parquet(f"{out}/rebill")
+    stored = lambda df, name: spark.read.schema(df.schema).parquet(f"{out}/{name}")
+    # Read now: the next run replaces the files.
+    return materialize(billing.billing_reconciliation(stored(judged, "charges"), retention.billing_schedule(tx, subscribers),
+                                                      stored(missed, "rebill")))

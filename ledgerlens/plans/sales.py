@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import materialize
-from ledgerlens.operators import sales
+from ledgerlens.operators import sales, trading
 from ledgerlens.plans.common import tables
 from ledgerlens.session import output_path
 from ledgerlens.sources.monthly import read_months, replace_month, write_months
@@ -239,3 +239,29 @@ def sales_fact_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return materialize(stored_sales_fact(spark, path).groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders"),
         total("gross_revenue").alias("net_revenue"), total("gross_profit").alias("gross_profit")))
+
+
+def weekly_trading_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue, margin, order value, returns and conversion per channel and in total, against last year."""
+    orders, funnel = tables(spark, data_dir, "sales_orders", "daily_funnel")
+    return trading.weekly_trading_review(_fact(spark, data_dir), orders, funnel)
+
+
+def returns_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly return rate of all orders, and by category and product."""
+    return trading.returns_monitor(*tables(spark, data_dir, "order_lines", "sales_orders", "products"))
+
+
+def category_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of revenue and buyers against its depth of range."""
+    return trading.category_assortment(_fact(spark, data_dir), *tables(spark, data_dir, "products"))
+
+
+def profit_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's yearly change in gross profit by volume and mix."""
+    return trading.profit_growth_drivers(_fact(spark, data_dir))
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together and how much more often than by chance."""
+    return trading.product_pairs(_fact(spark, data_dir))

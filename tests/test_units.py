@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.metrics import month_diff, pct, round_ratio
-from ledgerlens.functions.ranking import global_rank, ntile_of_rank, rank_quantile_bin
+from ledgerlens.functions.metrics import month_diff, pct, ratio_money, round_ratio
+from ledgerlens.functions.ranking import bin_by_rank, global_rank, ntile_ends, quantile_ends
 from ledgerlens.operators import operations, quality, retention, sales
 from ledgerlens.sources import schemas
 
@@ -65,11 +65,20 @@ def test_global_rank_matches_row_number_on_ties(spark):
 def test_ntile_and_quantile_bins(spark):
     for n in [1, 2, 4, 5, 7, 10]:
         df = spark.range(1, n + 1).select(F.col("id").alias("r"))
-        mine = df.select("r", ntile_of_rank("r", F.lit(n), 3).alias("t"), rank_quantile_bin("r", F.lit(n), 3).alias("b"))
-        sql = df.select("r", F.ntile(3).over(Window.orderBy("r")).alias("t"))
-        assert mine.select("r", "t").exceptAll(sql).count() == 0
-    five = [r.b for r in spark.range(1, 6).select(rank_quantile_bin(F.col("id"), F.lit(5), 3).alias("b")).collect()]
-    assert five == [1, 1, 2, 3, 3]  # a 2/1/2 split, not ntile's 2/2/1
+        mine = df.select("r", bin_by_rank(df, F.struct(-F.col("r")), ntile_ends(n, 3)).alias("t"))
+        sql = df.select("r", F.ntile(3).over(Window.orderBy(F.desc("r"))).alias("t"))
+        assert mine.exceptAll(sql).count() == 0 and mine.count() == n
+    five = spark.range(1, 6)
+    bins = five.select("id", bin_by_rank(five, F.struct("id"), quantile_ends(5, 3)).alias("b")).orderBy("id")
+    assert [r.b for r in bins.collect()] == [1, 1, 2, 3, 3]  # a 2/1/2 split, not ntile's 2/2/1
+    assert quantile_ends(1, 3) == ntile_ends(1, 3) == [1, 1]
+    assert five.where("false").select(bin_by_rank(five.where("false"), F.struct("id"), ntile_ends(0, 3))).collect() == []
+
+
+def test_ratio_money_is_exact(spark):
+    pairs = [(Decimal("10.00"), 3), (Decimal("-0.05"), 10), (Decimal("0.05"), -10), (Decimal("0.05"), 10), (Decimal("1.00"), 0), (None, 2)]
+    got = [r.v for r in spark.createDataFrame(pairs, "a decimal(12,2), b long").select(ratio_money("a", "b").alias("v")).collect()]
+    assert got == [Decimal("3.33"), Decimal("-0.01"), Decimal("-0.01"), Decimal("0.01"), None, None]
 
 
 def test_month_diff_ignores_days(spark):
