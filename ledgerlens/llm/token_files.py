@@ -36,6 +36,10 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: The same for texts of ASCII characters only, which it cuts in half the time.
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                         r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+#: The same for texts of Latin letters with accents and the usual punctuation; any other character matches ``NOT_LATIN``.
+LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[0-9²³¹¼½¾]+| ?(?:[^\w\t-\r \x85\xa0]|_)+"
+                        r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
+NOT_LATIN = re.compile("[^\0-\u024f\u2010-\u2027\u2030-\u205e\u20ac]")
 #: Words remembered per Python worker; when full, the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: Longer words, and texts encoded whole, are not remembered.
@@ -66,6 +70,14 @@ def unpack(block: bytes) -> np.ndarray:
     return ids + np.uint32(low)
 
 
+def _gaps(found: list[bytes | None]) -> Iterator[int]:
+    """Where ``found`` has None."""
+    at = -1
+    for _ in range(found.count(None)):
+        at = found.index(None, at + 1)
+        yield at
+
+
 class WordEncoder:
     """A byte-level tokenizer that encodes each distinct word once.
 
@@ -81,24 +93,25 @@ class WordEncoder:
     def _words(self, text: str) -> list[str]:
         if any(token in text for token in self.added):
             return [text]
-        return (ASCII_WORD if text.isascii() else WORD).findall(text)
+        return (ASCII_WORD if text.isascii() else WORD if NOT_LATIN.search(text) else LATIN_WORD).findall(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [self._words(t or "") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [(ids, at, words[at]) for ids, words in zip(found, split) for at in _gaps(ids)]
+        new = list({word for _, _, word in gaps})
         # As one input of ready-made words: far cheaper than an input of its own for each.
-        found, = self.tokenizer.encode_batch([new], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, int), minlength=len(new)))).tolist()
-        self.known.update((word, ids[a:b]) for word, a, b in zip(new, chain([0], ends), ends))
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONGEST_WORD:
-                del self.known[word]
-        return encoded
+        encoded, = self.tokenizer.encode_batch([new], is_pretokenized=True, add_special_tokens=False)
+        flat = np.array(encoded.ids, "<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(np.array(encoded.word_ids, int), minlength=len(new)))).tolist()
+        fresh = {word: flat[a:b] for word, a, b in zip(new, chain([0], ends), ends)}
+        for ids, at, word in gaps:
+            ids[at] = fresh[word]
+        self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_WORD)
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=1)

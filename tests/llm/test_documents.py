@@ -207,6 +207,23 @@ def test_word_cuts_change_no_ids(text):
     assert merger.encode([text])[0].tolist() == merger.library.encode(text)
 
 
+def test_latin_texts_are_cut_alike():
+    """The faster pattern cuts as the published one does around every character that it is used for."""
+    for c in (chr(c) for c in range(0x3000) if not token_files.NOT_LATIN.search(chr(c))):
+        text = f"a{c}1{c}.{c} {c}  {c}_{c}"
+        assert token_files.LATIN_WORD.findall(text) == token_files.WORD.findall(text), hex(ord(c))
+
+
+def test_words_are_remembered_between_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        encoder = token_files.WordEncoder(file.read())
+    texts = ["caf\u00e9 caf\u00e9 tea", None, "", "tea caf\u00e9 " + "x" * 100, "\u0436\u0443\u043a tea"]
+    expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+    assert " tea" in encoder.known and max(map(len, encoder.known)) <= token_files.LONGEST_WORD
+
+
 def test_packed_blocks_keep_every_value():
     rng = np.random.default_rng(1)
     for ids in ([0], [7] * 50, [2**32 - 1, 0], [*range(100), 2**31], rng.integers(0, 60_000, 4096), rng.integers(0, 2**32, 999)):
