@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.metrics import count_where, month_start, pct, ratio_money, round_ratio
+from ledgerlens.functions.partitioning import deal
 from ledgerlens.functions.ranking import materialize
 from ledgerlens.operators.sales import MONEY, RETURNED
 
@@ -45,11 +46,12 @@ def weekly_trading_review(fact: DataFrame, orders: DataFrame, funnel: DataFrame)
 def returns_monitor(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Returned share of each month's orders, of those with a category and of those with a product.
 
-    An order counts once in each category and product it has. Lines meet their orders on ``order_id``, and removing
+    An order counts once in each category and product it has. Lines and orders are dealt by ``order_id``, and removing
     repeats keeps that partitioning, so lines move once.
     """
-    months = orders.select("order_id", month_start("order_date").alias("month"), "status").distinct()
-    items = lines.select("order_id", "product_id").join(products.select("product_id", "category"), "product_id")
+    rows = lines.count()
+    months = deal(orders.select("order_id", month_start("order_date").alias("month"), "status"), "order_id", rows).distinct()
+    items = deal(lines.select("order_id", "product_id").where("order_id is not null"), "order_id", rows).join(products.select("product_id", "category"), "product_id")
     level = lambda name, item: F.struct(F.lit(name).alias("level"), item.cast("string").alias("item"))
     levels = F.array(level("all", F.lit(None)), level("category", F.col("category")), level("product", F.col("product_id")))
     counted = (months.join(items, "order_id", "left").select("order_id", "month", "status", F.inline(levels))
