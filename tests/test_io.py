@@ -73,3 +73,15 @@ def test_write_table_round_trips_both_formats(spark):
     assert multiset_comparison(orders, read_table(spark, folder, "sales_orders")).first().equal
     write_table(orders, folder, "sales_orders", fmt="csv")
     assert multiset_comparison(orders, read_table(spark, folder, "sales_orders", fmt="csv")).first().equal
+
+
+def test_comparison_of_rows_shuffles_none_and_sees_every_difference(spark):
+    frame = lambda *rows: spark.createDataFrame(rows, "a string, b string, n int")
+    rows = [("x", None, 1), ("x", None, 1), (None, "y", 2), ("", "z", None)]
+    equal = lambda *other: multiset_comparison(frame(*rows), frame(*other)).first().equal
+    assert "hashpartitioning" not in multiset_comparison(frame(*rows), frame(*rows))._jdf.queryExecution().executedPlan().toString()
+    assert equal(*reversed(rows)) and not equal(*rows[1:])
+    assert not equal((None, "x", 1), *rows[1:])  # a value in the other column
+    assert not equal(rows[0], rows[2], *rows[2:])  # another row repeated
+    assert not equal(*rows[:3], (None, "z", None))  # NULL for an empty text
+    assert multiset_comparison(frame(*rows).limit(0), frame(*rows).limit(0)).first().equal
