@@ -6,7 +6,7 @@ Repeated order or line rows are exact copies of one record and count once.
 Scale notes. ``products`` is a small catalogue, so joins against it are planned as broadcast hash
 joins by Spark's size threshold (no shuffle of the line table, and no skew from a hot SKU). The line
 table is shuffled once, on ``order_id``, to meet its orders; de-duplication of lines reuses that
-partitioning. Aggregates are partial (map-side) before any shuffle, so a hot customer or product
+partitioning, whose number of partitions follows the rows, so that a task's memory does not grow with the tables. Aggregates are partial (map-side) before any shuffle, so a hot customer or product
 never lands whole in one task. Windows without ``partitionBy`` appear only on day- or month-grain
 aggregates, whose size is bounded by the calendar, or on one row per region or segment; customer
 rankings use the distributed global rank.
@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import fill_calendar
 from ledgerlens.functions.metrics import count_where, month_start, pct, round_ratio
+from ledgerlens.functions.partitioning import deal
 from ledgerlens.functions.ranking import global_rank, materialize
 
 CANCELLED = "Cancelled"
@@ -67,23 +68,22 @@ def line_economics(lines: DataFrame, products: DataFrame) -> DataFrame:
                     "gross_revenue", "cost", "gross_profit"))
 
 
-def _lines_of_orders(lines: DataFrame, products: DataFrame, order_rows: DataFrame) -> DataFrame:
-    """Priced distinct lines joined to ``order_rows`` (unique per ``order_id``).
+def _lines_of_orders(lines: DataFrame, order_rows: DataFrame,
+                     unique: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> DataFrame:
+    """Distinct lines joined to ``order_rows``, of which ``unique`` removes copies; not yet priced.
 
-    Line copies share their ``order_id``, so removing them after the join reuses the join's
-    partitioning on ``order_id`` instead of shuffling the line table a second time.
+    Both are dealt by ``order_id`` first. Copies of a line or an order share it, so they are removed where they are,
+    while rows are still narrow, and the join moves nothing again.
     """
-    # Copies are whole-row equal, so a keys-only distinct on the narrow line rows removes them with
-    # a hash aggregate; the join's partitioning on order_id already clusters every copy together.
-    # Pricing comes after, against the broadcast catalogue.
-    raw = lines.select("order_item_id", "order_id", "product_id", "quantity")
-    return _priced(raw.join(order_rows, "order_id", "inner").distinct(), products)
+    rows = lines.count()
+    raw = deal(lines.select("order_item_id", "order_id", "product_id", "quantity"), "order_id", rows).distinct()
+    return raw.join(unique(deal(order_rows, "order_id", rows)), "order_id", "inner")
 
 
-def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame, *,
-               since: str | None = None, until: str | None = None, regions: Sequence[str] | None = None,
-               channels: Sequence[str] | None = None) -> DataFrame:
-    """The net sales fact: priced lines of non-cancelled orders of known customers, with attributes.
+def net_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame, *, since: str | None = None,
+              until: str | None = None, regions: Sequence[str] | None = None,
+              channels: Sequence[str] | None = None) -> DataFrame:
+    """Lines of non-cancelled orders of known customers, with the attributes of both but no prices.
 
     Orders meet customers first (orders are a third of the line count), so the line table is
     shuffled only once, on ``order_id``. The optional filters (first and last order date, customer
@@ -94,19 +94,30 @@ def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, custome
         orders = orders if value is None else orders.where(wanted)
     customers = customers if regions is None else customers.where(F.col("region").isin(*regions))
     net_orders = (orders.where(F.col("status") != CANCELLED)
-                  .join(customers.select("customer_id", "country", "region", "segment"), "customer_id", "inner"))
-    net_orders = (unique_orders(net_orders)
-                  .select("order_id", "order_date", "customer_id", "channel", "status", "country", "region",
-                          "segment"))
-    return _lines_of_orders(lines, products, net_orders).select(*FACT_COLUMNS)
+                  .join(customers.select("customer_id", "country", "region", "segment"), "customer_id", "inner")
+                  .select("order_id", "order_date", "customer_id", "channel", "status", "country", "region", "segment"))
+    return _lines_of_orders(lines, net_orders, unique_orders)
+
+
+def priced_fact(net: DataFrame, products: DataFrame) -> DataFrame:
+    """The net sales fact from its ``net_lines``. It is much wider than they are, so move them before, not after."""
+    return _priced(net, products).select(*FACT_COLUMNS)
+
+
+def sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame, **filters) -> DataFrame:
+    """The net sales fact: priced lines of non-cancelled orders of known customers, with attributes.
+
+    ``filters`` are those of ``net_lines``.
+    """
+    return priced_fact(net_lines(lines, orders, customers, **filters), products)
 
 
 def revenue_margin(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue, gross profit and margin over lines of existing non-cancelled orders."""
-    net_ids = orders.where(F.col("status") != CANCELLED).select("order_id").distinct()
-    net_lines = _lines_of_orders(lines, products, net_ids)
-    totals = net_lines.agg(_money_sum("gross_revenue").alias("net_revenue"),
-                           _money_sum("gross_profit").alias("gross_profit"))
+    net_ids = orders.where(F.col("status") != CANCELLED).select("order_id")
+    priced = _priced(_lines_of_orders(lines, net_ids), products)
+    totals = priced.agg(_money_sum("gross_revenue").alias("net_revenue"),
+                        _money_sum("gross_profit").alias("gross_profit"))
     return totals.withColumn("gross_margin_pct", pct("gross_profit", "net_revenue"))
 
 
@@ -122,8 +133,8 @@ def average_order_value(lines: DataFrame, orders: DataFrame, products: DataFrame
         keep = F.col("status") != CANCELLED
     else:
         raise ValueError(f"basis must be 'completed' or 'net', not {basis!r}")
-    ids = orders.where(keep).select("order_id").distinct()
-    per_order = (_lines_of_orders(lines, products, ids)
+    ids = orders.where(keep).select("order_id")
+    per_order = (_priced(_lines_of_orders(lines, ids), products)
                  .groupBy("order_id").agg(F.sum("gross_revenue").alias("revenue")))
     totals = per_order.agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
     return totals.select(round_ratio("revenue", "orders").alias("aov"), "orders")
@@ -377,8 +388,8 @@ def mix_index(fact: DataFrame, by: str = "segment") -> DataFrame:
 def return_rate_by(lines: DataFrame, orders: DataFrame, products: DataFrame, by: str = "category") -> DataFrame:
     """Returned share of the distinct orders with lines, per category, product_id or month of the order."""
     month = [month_start("order_date").alias("month")] if by == "month" else []
-    order_rows = orders.select("order_id", "status", *month).distinct()
-    joined = _lines_of_orders(lines, products, order_rows)
+    order_rows = orders.select("order_id", "status", *month)
+    joined = _priced(_lines_of_orders(lines, order_rows), products)
     per_order = joined.select(by, "order_id", "status").distinct()
     return (per_order.groupBy(by).agg(F.count(F.lit(1)).alias("orders"),
                                       count_where(F.col("status") == RETURNED).alias("returned_orders"))

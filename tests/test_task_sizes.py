@@ -13,6 +13,7 @@ from ledgerlens.plans.common import tables
 
 LINE_JOBS = [
     sales.returns_monitor,
+    sales.return_rate_by_product,
 ]
 CHARGE_JOBS = [
 ]
