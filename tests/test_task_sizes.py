@@ -14,6 +14,7 @@ from ledgerlens.plans.common import tables
 LINE_JOBS = [
     sales.returns_monitor,
     sales.return_rate_by_product,
+    sales.return_rate_by_category,
 ]
 CHARGE_JOBS = [
 ]
