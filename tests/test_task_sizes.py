@@ -15,6 +15,7 @@ LINE_JOBS = [
     sales.returns_monitor,
     sales.return_rate_by_product,
     sales.return_rate_by_category,
+    sales.return_rate_by_month,
 ]
 CHARGE_JOBS = [
 ]
