@@ -16,6 +16,7 @@ LINE_JOBS = [
     sales.return_rate_by_product,
     sales.return_rate_by_category,
     sales.return_rate_by_month,
+    sales.average_order_value,
 ]
 CHARGE_JOBS = [
 ]
