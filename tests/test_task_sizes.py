@@ -17,6 +17,7 @@ LINE_JOBS = [
     sales.return_rate_by_category,
     sales.return_rate_by_month,
     sales.average_order_value,
+    sales.average_order_value_net,
 ]
 CHARGE_JOBS = [
 ]
