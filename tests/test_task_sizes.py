@@ -7,10 +7,15 @@ import pytest
 
 from conftest import data_root
 from ledgerlens.functions import partitioning
-from ledgerlens.plans import sales
+from ledgerlens.operators import churn_risk, retention as charges
+from ledgerlens.plans import marts, retention, sales
 from ledgerlens.plans.common import tables
 
 
+def subscriber_months(spark, folder):
+    return churn_risk.subscriber_months(*tables(spark, folder, "billing_transactions", "subscribers"))
+
+
 LINE_JOBS = [
     sales.returns_monitor,
     sales.return_rate_by_product,
@@ -20,6 +25,12 @@ LINE_JOBS = [
     sales.average_order_value_net,
 ]
 CHARGE_JOBS = [
+    subscriber_months,
+    retention.monthly_churn,
+]
+#: These keep results between steps, so their last plan does not show how charges were dealt.
+STEPPED_JOBS = [
+    retention.churn_risk_scores,
 ]
 
 
@@ -33,3 +44,13 @@ def test_partitions_follow_the_rows(spark, monkeypatch, job, table, key):
     plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
     dealt = {int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+, (\d+)\)", plan)}
     assert dealt == {rows.count() // 50 + 1}
+
+
+@pytest.mark.parametrize("job", STEPPED_JOBS, ids=lambda job: job.__name__)
+def test_charges_are_dealt_by_customer(spark, monkeypatch, job):
+    folder = os.path.join(data_root(), "sf0.001")
+    (tx,) = tables(spark, folder, "billing_transactions")
+    calls, deal = [], charges.deal
+    monkeypatch.setattr(charges, "deal", lambda df, key, rows: calls.append((key, rows)) or deal(df, key, rows))
+    job(spark, folder)
+    assert calls and set(calls) == {("customer_id", tx.count())}
