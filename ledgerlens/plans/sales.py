@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.metrics import month_start
 from ledgerlens.functions.ranking import materialize
 from ledgerlens.operators import sales, trading
 from ledgerlens.plans.common import tables
 from ledgerlens.session import output_path
-from ledgerlens.sources.monthly import read_months, replace_month, write_months
+from ledgerlens.sources.monthly import gather_months, read_months, replace_month, write_months
 from ledgerlens.sources.schemas import SALES_FACT
 
 
@@ -211,7 +212,9 @@ def product_demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_sales_fact(spark: SparkSession, data_dir: str, path: str) -> None:
     """Store the whole net sales fact by order month, replacing whatever months were stored."""
-    write_months(_fact(spark, data_dir), path, "order_date")
+    lines, orders, products, customers = tables(spark, data_dir, "order_lines", "sales_orders", "products", "shop_customers")
+    net = gather_months(sales.net_lines(lines, orders, customers), "order_date")
+    write_months(sales.priced_fact(net, products).withColumn("month", month_start("order_date")), path)
 
 
 def reload_sales_month(spark: SparkSession, data_dir: str, path: str, month: dt.date) -> None:

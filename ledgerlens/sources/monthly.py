@@ -12,15 +12,21 @@ from ledgerlens.functions.metrics import month_start
 from ledgerlens.functions.ranking import materialize
 
 
-def write_months(df: DataFrame, path: str, date: str) -> None:
-    """Store ``df`` under ``path``, divided by the calendar month of ``date``; months of earlier runs go.
+def gather_months(df: DataFrame, date: str) -> DataFrame:
+    """``df`` with the calendar month of ``date`` as column ``month`` and the rows of a month together.
 
-    Rows of a month are brought together before writing, so that each month has few files. A very large month is
-    still written by several tasks.
+    A very large month is still dealt to several tasks.
     """
-    by_month = df.withColumn("month", month_start(date))
-    (by_month.hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("month").parquet(path))
+    return df.withColumn("month", month_start(date)).hint("rebalance", F.col("month"))
+
+
+def write_months(gathered: DataFrame, path: str) -> None:
+    """Store rows that went through ``gather_months`` under ``path``, divided by month; months of earlier runs go.
+
+    As the rows of a month are together, each month has few files. Columns that follow from others are best added
+    between the two steps, so that they are not moved.
+    """
+    (gathered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path))
 
 
 def replace_month(rows: DataFrame, path: str, month: dt.date) -> None:

@@ -54,3 +54,11 @@ def test_charges_are_dealt_by_customer(spark, monkeypatch, job):
     monkeypatch.setattr(charges, "deal", lambda df, key, rows: calls.append((key, rows)) or deal(df, key, rows))
     job(spark, folder)
     assert calls and set(calls) == {("customer_id", tx.count())}
+
+
+def test_stored_fact_moves_rows_before_they_are_priced(spark, monkeypatch, tmp_path):
+    moved = []
+    gather = sales.gather_months
+    monkeypatch.setattr(sales, "gather_months", lambda df, date: moved.extend(df.columns) or gather(df, date))
+    sales.store_sales_fact(spark, os.path.join(data_root(), "sf0.001"), str(tmp_path / "store"))
+    assert "order_item_id" in moved and not {"category", "gross_revenue", "cost", "gross_profit"} & set(moved)
