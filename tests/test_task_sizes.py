@@ -32,6 +32,7 @@ CHARGE_JOBS = [
 #: These keep results between steps, so their last plan does not show how charges were dealt.
 STEPPED_JOBS = [
     retention.churn_risk_scores,
+    retention.mrr_movements,
 ]
 
 
