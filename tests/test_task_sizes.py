@@ -23,6 +23,7 @@ LINE_JOBS = [
     sales.return_rate_by_month,
     sales.average_order_value,
     sales.average_order_value_net,
+    sales.revenue_margin,
 ]
 CHARGE_JOBS = [
     subscriber_months,
