@@ -34,6 +34,7 @@ CHARGE_JOBS = [
 STEPPED_JOBS = [
     retention.churn_risk_scores,
     retention.mrr_movements,
+    retention.cohort_matrix,
 ]
 
 
