@@ -28,6 +28,7 @@ LINE_JOBS = [
 CHARGE_JOBS = [
     subscriber_months,
     retention.clean_transactions,
+    retention.cohort_retention,
     retention.monthly_churn,
 ]
 #: These keep results between steps, so their last plan does not show how charges were dealt.
