@@ -36,6 +36,7 @@ STEPPED_JOBS = [
     retention.churn_risk_scores,
     retention.mrr_movements,
     retention.cohort_matrix,
+    marts.customer_marts_publish,
 ]
 
 
