@@ -37,6 +37,7 @@ STEPPED_JOBS = [
     retention.mrr_movements,
     retention.cohort_matrix,
     marts.customer_marts_publish,
+    retention.retention_curve,
 ]
 
 
