@@ -38,6 +38,7 @@ STEPPED_JOBS = [
     retention.cohort_matrix,
     marts.customer_marts_publish,
     retention.retention_curve,
+    retention.retention_curve_fill_zero,
 ]
 
 
