@@ -156,9 +156,9 @@ def _distinct_lists(lists: DataFrame) -> DataFrame:
     same documents; the first of them, which all these documents have before the others, stands for all. Equal members
     are told by hashes, like equal shingles.
     """
-    several = (lists.groupBy("gram").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-               .where("first < last").select("gram"))
-    shared = rewritten(lists.join(several, "gram"), "shared-lists")
+    of_list = Window.partitionBy("gram")  # joining the lists with their sizes would move all of them twice
+    shared = rewritten(lists.withColumns({"first": F.min("doc_id").over(of_list), "last": F.max("doc_id").over(of_list)})
+                       .where("first < last").select("gram", "doc_id", "n", "p"), "shared-lists")
     found = shared.groupBy("gram").agg(
         F.min(F.struct("doc_id", "n", "p")).alias("hub"), F.max("doc_id").alias("last"), F.count("*").alias("k"),
         F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.sum(F.hash("doc_id").cast("long")).alias("y"), F.sum("p").alias("place"))

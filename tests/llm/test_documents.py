@@ -224,6 +224,24 @@ def test_words_are_remembered_between_texts():
     assert " tea" in encoder.known and max(map(len, encoder.known)) <= token_files.LONGEST_WORD
 
 
+def test_shingle_lists_move_once(spark, monkeypatch):
+    """Also where the tables are too large to broadcast."""
+    plans, rewritten = {}, jaccard_join.rewritten
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return rewritten(df, name)
+
+    monkeypatch.setattr(jaccard_join, "rewritten", watched)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jaccard_join.near_copies(frame(spark, [(i, prose(i // 2, 50)) for i in range(20)]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans["shared-lists"].count("Exchange hashpartitioning") == 1
+
+
 def test_packed_blocks_keep_every_value():
     rng = np.random.default_rng(1)
     for ids in ([0], [7] * 50, [2**32 - 1, 0], [*range(100), 2**31], rng.integers(0, 60_000, 4096), rng.integers(0, 2**32, 999)):
