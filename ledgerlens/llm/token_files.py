@@ -70,14 +70,6 @@ def unpack(block: bytes) -> np.ndarray:
     return ids + np.uint32(low)
 
 
-def _gaps(found: list[bytes | None]) -> Iterator[int]:
-    """Where ``found`` has None."""
-    at = -1
-    for _ in range(found.count(None)):
-        at = found.index(None, at + 1)
-        yield at
-
-
 class WordEncoder:
     """A byte-level tokenizer that encodes each distinct word once.
 
@@ -100,18 +92,17 @@ class WordEncoder:
         split = [self._words(t or "") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        found = [list(map(self.known.get, words)) for words in split]
-        gaps = [(ids, at, words[at]) for ids, words in zip(found, split) for at in _gaps(ids)]
-        new = list({word for _, _, word in gaps})
+        new = list(set(chain.from_iterable(split)).difference(self.known))
         # As one input of ready-made words: far cheaper than an input of its own for each.
         encoded, = self.tokenizer.encode_batch([new], is_pretokenized=True, add_special_tokens=False)
         flat = np.array(encoded.ids, "<u4").tobytes()
         ends = (4 * np.cumsum(np.bincount(np.array(encoded.word_ids, int), minlength=len(new)))).tolist()
-        fresh = {word: flat[a:b] for word, a, b in zip(new, chain([0], ends), ends)}
-        for ids, at, word in gaps:
-            ids[at] = fresh[word]
-        self.known.update((word, ids) for word, ids in fresh.items() if len(word) <= LONGEST_WORD)
-        return [b"".join(ids) for ids in found]
+        self.known.update((word, flat[a:b]) for word, a, b in zip(new, chain([0], ends), ends))
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self.known[word]
+        return found
 
 
 @lru_cache(maxsize=1)

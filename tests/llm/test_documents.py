@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -242,6 +243,18 @@ def test_shingle_lists_move_once(spark, monkeypatch):
     assert plans["shared-lists"].count("Exchange hashpartitioning") == 1
 
 
+def test_repeated_new_words_need_little_memory():
+    """A new word is looked up once per batch of texts; its occurrences hold nothing but their own letters and a reference."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        encoder = token_files.WordEncoder(file.read())
+    text = " tea" * 200_000
+    tracemalloc.start()
+    ids, = encoder.encode([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(set(np.frombuffer(ids, "<u4").tolist())) == 1 and peak < 200 * 200_000
+
+
 def test_packed_blocks_keep_every_value():
     rng = np.random.default_rng(1)
     for ids in ([0], [7] * 50, [2**32 - 1, 0], [*range(100), 2**31], rng.integers(0, 60_000, 4096), rng.integers(0, 2**32, 999)):
