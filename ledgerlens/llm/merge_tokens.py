@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -31,6 +32,9 @@ _TOKENS = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 REMEMBERED_BYTES = 64_000_000
 #: What a remembered word takes beside its characters and ids; longer words than this are not remembered.
 WORD_BYTES, LONGEST_WORD = 200, 64
+#: Up to this length a list is searched faster than a heap is kept in order.
+SHORT_WORD = 40
+NO_PIECE = float("inf")
 
 
 class MergeEncoder:
@@ -59,7 +63,26 @@ class MergeEncoder:
         return f"{MARK}*(?:{self.letters}+|{other}+)|{MARK}+"
 
     def merge(self, word: str) -> list[int]:
-        """The ids of one word, by the agenda."""
+        """The ids of one word, by the agenda. That of a short word is a plain list of costs, which needs no upkeep."""
+        return self._merge_long(word) if len(word) > SHORT_WORD else self._merge_short(word)
+
+    def _merge_short(self, word: str) -> list[int]:
+        symbols, cost = list(word), self.costs.get
+        pairs = list(map(add, word, word[1:]))
+        agenda = [cost(pair, NO_PIECE) for pair in pairs]
+        while agenda and (best := min(agenda)) < NO_PIECE:
+            i = agenda.index(best)
+            symbols[i:i + 2] = [piece] = [pairs[i]]
+            del agenda[i], pairs[i]
+            if i:
+                pairs[i - 1] = pair = symbols[i - 1] + piece
+                agenda[i - 1] = cost(pair, NO_PIECE)
+            if i < len(agenda):
+                pairs[i] = pair = piece + symbols[i + 1]
+                agenda[i] = cost(pair, NO_PIECE)
+        return self._all_ids(symbols)
+
+    def _merge_long(self, word: str) -> list[int]:
         symbols: list[str | None] = [*word, None]  # the last one is no symbol but an end
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
         costs = self.costs
@@ -76,7 +99,14 @@ class MergeEncoder:
                 heapq.heappush(agenda, (costs[pair], i, left, pair))
             if following < len(word) and (pair := piece + symbols[following]) in costs:
                 heapq.heappush(agenda, (costs[pair], left, following, pair))
-        return list(chain.from_iterable(map(self._ids, filter(None, symbols))))
+        return self._all_ids(filter(None, symbols))
+
+    def _all_ids(self, symbols: Iterable[str]) -> list[int]:
+        symbols = list(symbols)
+        try:
+            return [self.pieces[symbol] for symbol in symbols]
+        except KeyError:
+            return list(chain.from_iterable(map(self._ids, symbols)))
 
     def _ids(self, symbol: str) -> Iterable[int]:
         if symbol in self.pieces:
@@ -89,9 +119,9 @@ class MergeEncoder:
         if self.held > REMEMBERED_BYTES:
             self.known.clear()
             self.held = 0
-        new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
+        new = list(set(chain.from_iterable(split)).difference(self.known))
         found = self._checked(new, [self.merge(w) for w in new])
-        self.known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(new, found))
+        self.known.update((w, array("i", ids).tobytes()) for w, ids in zip(new, found))
         encoded = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
         for word, ids in zip(new, found):
             if len(word) > LONGEST_WORD:

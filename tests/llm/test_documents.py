@@ -255,6 +255,15 @@ def test_repeated_new_words_need_little_memory():
     assert len(set(np.frombuffer(ids, "<u4").tolist())) == 1 and peak < 200 * 200_000
 
 
+def test_short_words_merge_like_long_ones():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        merger = merge_tokens.MergeEncoder(file.read())
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices("aaeinrst\u00e9\u2581\u6f22", k=rng.randrange(1, 60))) for _ in range(2000)]
+    for word in ["a", "\u2581", "aaaa", "\u2581international", "\U0001f600", *made_up]:
+        assert merger._merge_short(word) == merger._merge_long(word), word
+
+
 def test_packed_blocks_keep_every_value():
     rng = np.random.default_rng(1)
     for ids in ([0], [7] * 50, [2**32 - 1, 0], [*range(100), 2**31], rng.integers(0, 60_000, 4096), rng.integers(0, 2**32, 999)):
