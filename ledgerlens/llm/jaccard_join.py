@@ -8,10 +8,12 @@ shingle. The long lists are never merged: whether a pair reaches T is settled by
 document's sorted shingles in the other's.
 
 All documents order their shingles alike, the rarest first. So the first shingle that a pair shares bounds what
-can follow, and a meeting that leaves too few shingles on either side is dropped at once.
+can follow, and a meeting that leaves too few shingles on either side is dropped at once. A short bitmap of each set,
+in which every shingle flips one bit, bounds how far two sets differ: each bit in which the bitmaps differ stands for
+at least one shingle that only one of them has. Only texts that can still be similar enough are fetched and compared.
 
 Groups of copies would meet in quadratically many pairs. Equal sets are reduced to one document per input
-partition first. Then every document meets only the smallest id of each of its lists. After linked documents are
+partition first. Then every document meets only one document of each of its lists, the least edited one. After linked documents are
 joined into components, just the documents outside a list's largest component still meet the others. So no link
 between components is lost, while the copies of a group are not compared with each other.
 """
@@ -36,6 +38,8 @@ from ledgerlens.llm.shingles import overlap, shingle_sets
 FREQUENT_IN_BATCH = 3
 #: Frequent shingles whose order is kept; the rest is ordered by hash, which costs time but no result.
 MAX_FREQUENT = 500_000
+#: Length of the bitmaps in 64-bit words. Longer ones tell sets of more shingles apart.
+BITMAP_WORDS = 16
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -60,11 +64,17 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     return grams[order], top["n"].to_numpy(np.int64)[order]
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of a set as 64-bit integers: a bit is set if an odd number of shingles falls on it."""
+    odd = np.bincount((shingles % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, ``same_as`` and ``short``.
+    """Per document: doc_id, n_shingles, ``same_as``, ``short`` and ``bitmap``.
 
     ``same_as`` is an earlier document of the partition with an equal set, if there is one. Otherwise
-    ``short`` has the shingles whose lists must be merged, the rarest first.
+    ``short`` has the shingles whose lists must be merged, the rarest first, and ``bitmap`` is that of the whole set.
     """
     grams, counts = frequent_shingles(docs, size)
     known = docs.sparkSession.sparkContext.broadcast((grams, counts))
@@ -73,29 +83,33 @@ def short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
         grams, counts = known.value
         first: dict[bytes, int] = {}
         for batch in (s for b in batches for s in _slices(b)):
-            ids, sizes, same, short = batch.column("doc_id").to_pylist(), [], [], []
+            ids, sizes, same, short, bitmaps = batch.column("doc_id").to_pylist(), [], [], [], []
             for doc_id, shingles in zip(ids, shingle_sets(batch.column("text").to_pylist(), size)):
                 n = len(shingles)
                 sizes.append(n)
                 if not n or doc_id is None:
                     same.append(None)
                     short.append(None)
+                    bitmaps.append(None)
                     continue
                 earlier = first.setdefault(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), doc_id)
                 same.append(earlier if earlier != doc_id else None)
                 if earlier != doc_id:
                     short.append(None)
+                    bitmaps.append(None)
                     continue
                 at = np.searchsorted(grams, shingles)
                 at[at == len(grams)] = 0
                 seen = np.where(grams[at] == shingles, counts[at], 0) if len(grams) else np.zeros(n, np.int64)
                 kept = n - -(-percent * n // 100) + 1
                 short.append(shingles[np.argsort(seen, kind="stable")[:kept]].view(np.int64))
+                bitmaps.append(parity_bitmap(shingles))
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(same, pa.int64()),
-                                   pa.array(short, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "same_as", "short"])
+                                   pa.array(short, pa.list_(pa.int64())), pa.array(bitmaps, pa.list_(pa.int64()))],
+                                  ["doc_id", "n_shingles", "same_as", "short", "bitmap"])
 
     return rewritten(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, same_as long, short array<long>"), "short-lists")
+        describe, "doc_id long, n_shingles long, same_as long, short array<long>, bitmap array<long>"), "short-lists")
 
 
 def likely_in(docs: DataFrame, ids: DataFrame, bits: int = 1 << 27) -> DataFrame:
@@ -149,8 +163,21 @@ def _may_link(one: str, other: str, percent: int) -> Column:
     return (100 + percent) * F.least(n - p, m - q) >= percent * (n + m)
 
 
+def _differ_little(one: str, other: str, percent: int) -> Column:
+    """Whether the bitmaps of two documents leave it open that their sets are similar enough.
+
+    Each name with ``{}`` for ``n`` and ``bitmap`` gives a document's number of shingles and its bitmap.
+    """
+    n, x, m, y = (F.col(name.format(c)) for name in (one, other) for c in ("n", "bitmap"))
+    apart = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(1, BITMAP_WORDS)), F.bit_count(x[0].bitwiseXOR(y[0])))
+    return (100 + percent) * apart <= (100 - percent) * (n + m)
+
+
 def _distinct_lists(lists: DataFrame) -> DataFrame:
-    """The lists worth merging, with ``hub``, the smallest document of each: gram, doc_id, n, p, hub.
+    """The lists worth merging, each with one of its documents as ``hub``: gram, doc_id, n, p, hub.
+
+    The hub has the fewest shingles before the shared one. Rare shingles come first, so among edited copies of a text it
+    is the one with the fewest edits, and most others are linked with it.
 
     Most lists have one document only and end here. A passage that several documents share gives many lists with the
     same documents; the first of them, which all these documents have before the others, stands for all. Equal members
@@ -160,25 +187,37 @@ def _distinct_lists(lists: DataFrame) -> DataFrame:
     shared = rewritten(lists.withColumns({"first": F.min("doc_id").over(of_list), "last": F.max("doc_id").over(of_list)})
                        .where("first < last").select("gram", "doc_id", "n", "p"), "shared-lists")
     found = shared.groupBy("gram").agg(
-        F.min(F.struct("doc_id", "n", "p")).alias("hub"), F.max("doc_id").alias("last"), F.count("*").alias("k"),
+        F.min(F.struct("p", "doc_id", "n")).alias("hub"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+        F.count("*").alias("k"),
         F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.sum(F.hash("doc_id").cast("long")).alias("y"), F.sum("p").alias("place"))
-    distinct = (found.groupBy("hub.doc_id", "last", "k", "x", "y").agg(F.min(F.struct("place", "gram", "hub")).alias("one"))
+    distinct = (found.groupBy("first", "last", "k", "x", "y").agg(F.min(F.struct("place", "gram", "hub")).alias("one"))
                 .select("one.gram", "one.hub"))
     return rewritten(shared.join(distinct, "gram"), "distinct-lists")
 
 
-def _outside_meetings(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _hub_meetings(lists: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each list's hub and another document of the list that may be linked."""
+    pairs = (lists.where(F.col("doc_id") != F.col("hub.doc_id")).where(_may_link("{}", "hub.{}", percent))
+             .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+    side = lambda k: bitmaps.select(F.col("doc_id").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("n", "bitmap")))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(_differ_little("{}_a", "{}_b", percent))
+            .select("a", "b").distinct())
+
+
+def _outside_meetings(lists: DataFrame, groups: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from different components of ``groups`` that share a list and may still be linked."""
     parts = rewritten(lists.join(groups, F.col("doc_id") == F.col("node"), "left")
                       .select("gram", "doc_id", "n", "p", F.coalesce("component", "doc_id").alias("part")), "list-parts")
     largest = (parts.groupBy("gram", "part").agg(F.count("*").alias("k")).groupBy("gram")
                .agg(F.max(F.struct("k", "part")).alias("top"), F.count("*").alias("parts")))
     still_open = rewritten(parts.join(largest.where("parts > 1"), "gram")
-                           .select("gram", "doc_id", "n", "p", "part", (F.col("part") != F.col("top.part")).alias("outside")),
-                           "open-lists")
-    other = still_open.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "p", "part", "outside")))
+                           .join(bitmaps, ["doc_id", "n"])
+                           .select("gram", "doc_id", "n", "p", "part", (F.col("part") != F.col("top.part")).alias("outside"),
+                                   "bitmap"), "open-lists")
+    other = still_open.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "p", "part", "outside", "bitmap")))
     return (still_open.where("outside").join(other, "gram")
             .where("part <> part_b and (not outside_b or doc_id < doc_id_b)").where(_may_link("{}", "{}_b", percent))
+            .where(_differ_little("{}", "{}_b", percent))
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
 
 
@@ -194,11 +233,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     lists = (described.where(F.col("short").isNotNull())
              .select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("short").alias("p", "gram")))
     shared = _distinct_lists(lists)
-    to_hub = (shared.where(F.col("doc_id") != F.col("hub.doc_id")).where(_may_link("{}", "hub.{}", percent))
-              .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = materialize(linked(to_hub, docs, size, percent)
+    bitmaps = described.where("bitmap is not null").select("doc_id", F.col("n_shingles").alias("n"), "bitmap")
+    links = materialize(linked(_hub_meetings(shared, bitmaps, percent), docs, size, percent)
                         .union(described.where("same_as is not null").select("same_as", "doc_id")))
-    rest = _outside_meetings(shared, connected_components(links), percent)
+    rest = _outside_meetings(shared, connected_components(links), bitmaps, percent)
     groups = connected_components(links.union(linked(rest, docs, size, percent)))
     return (described.join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -72,6 +72,25 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_compared_pairs_grow_with_the_copies_not_their_square(spark, monkeypatch):
+    """Edited copies of one text, a part of them too far from all others to be linked."""
+    rng, texts = random.Random(5), []
+    for doc_id in rng.sample(range(10**6), 300):
+        copy = prose(1, 150).split()
+        for _ in range(rng.randrange(9)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        texts.append((doc_id, " ".join(copy)))
+    compared, linked = [], jaccard_join.linked
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(jaccard_join, "linked", counted)
+    jaccard_join.near_copies(frame(spark, texts))
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_other_texts_under_a_repeated_id_stay(spark):
     texts = [(1, prose(1, 50)), (1, prose(2, 50)), (1, prose(2, 50)), (2, prose(1, 50)), (0, prose(3, 50)), (3, prose(3, 50))]
     kept = jaccard_join.one_of_each(frame(spark, texts)).collect()
