@@ -159,18 +159,30 @@ def active_customers(orders: DataFrame, days: int = 90) -> DataFrame:
                       F.count_distinct(F.when(recent, F.col("customer_id"))).alias("active_customers_90d"))
 
 
-def sales_headline(fact: DataFrame, orders: DataFrame) -> DataFrame:
-    """Seven headline KPIs in one row.
+def buyer_totals(fact: DataFrame) -> DataFrame:
+    """Revenue, profit and orders per customer of the fact, with the customer's attributes.
 
-    The fact is reduced to one row per order first (it is already partitioned by ``order_id``), so
-    only one distinct count remains, over the much smaller order-level rows.
+    An order has one customer, so its orders counted per customer can be added up. Revenue and profit keep their names:
+    what only sums them per customer or attribute takes these rows as well as the fact.
     """
-    per_order = fact.groupBy("order_id", "customer_id").agg(F.sum("gross_revenue").alias("revenue"),
-                                                            F.sum("gross_profit").alias("profit"))
-    kpis = per_order.agg(_money_sum("revenue").alias("net_revenue"),
-                         _money_sum("profit").alias("gross_profit"),
-                         F.count(F.lit(1)).alias("orders"),
-                         F.count_distinct("customer_id").alias("active_customers"))
+    return fact.groupBy("customer_id", "country", "region", "segment").agg(
+        F.sum("gross_revenue").alias("gross_revenue"), F.sum("gross_profit").alias("gross_profit"),
+        F.count_distinct("order_id").alias("orders"))
+
+
+def product_months(fact: DataFrame) -> DataFrame:
+    """Revenue, profit and units per product and month, for what only sums them; ``order_date`` is the month's first day."""
+    return fact.groupBy(month_start("order_date").alias("order_date"), "product_id", "category").agg(
+        *(F.sum(c).alias(c) for c in ("gross_revenue", "gross_profit", "quantity")))
+
+
+def sales_headline(fact: DataFrame, orders: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
+    """Seven headline KPIs in one row. ``buyers`` are the ``buyer_totals`` of the fact, if they are at hand."""
+    buyers = buyer_totals(fact) if buyers is None else buyers
+    kpis = buyers.agg(_money_sum("gross_revenue").alias("net_revenue"),
+                      _money_sum("gross_profit").alias("gross_profit"),
+                      F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+                      F.count_distinct("customer_id").alias("active_customers"))
     rate = return_rate(orders).select("return_rate_pct").scalar()
     return kpis.select("net_revenue", "gross_profit",
                        pct("gross_profit", "net_revenue").alias("gross_margin_pct"),
@@ -265,11 +277,12 @@ def region_share(fact: DataFrame, by: str = "region") -> DataFrame:
     return grouped.withColumn("share_of_total_pct", pct("revenue", total))
 
 
-def top_customers(fact: DataFrame, k: int = 20, basis: str = "completed") -> DataFrame:
+def top_customers(fact: DataFrame, k: int = 20, basis: str = "completed", buyers: DataFrame | None = None) -> DataFrame:
     """The ``k`` customers with the highest revenue and their share (4 places) of the whole total.
 
     ``basis='completed'`` counts Completed orders only; ``'net'`` all fact rows. The share's
-    denominator is the total before the limit, computed once as a scalar subquery.
+    denominator is the total before the limit, computed once as a scalar subquery. ``buyers`` are the
+    ``buyer_totals`` of the rows that count, if they are at hand.
 
     A scalar subquery is bound to a column before an expression uses it several times, so it is
     planned (and run) once rather than once per reference.
@@ -282,8 +295,9 @@ def top_customers(fact: DataFrame, k: int = 20, basis: str = "completed") -> Dat
         raise ValueError(f"basis must be 'completed' or 'net', not {basis!r}")
     # The per-customer aggregate feeds both the top k and the total: checkpointed once, so the
     # fact is built once, and the total is a cheap pass over one row per customer.
-    per_customer = materialize(rows.groupBy("customer_id", "country", "segment").agg(
-        F.sum("gross_revenue").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders")))
+    found, count = (rows, F.count_distinct("order_id")) if buyers is None else (buyers, F.sum("orders"))
+    per_customer = materialize(found.groupBy("customer_id", "country", "segment").agg(
+        F.sum("gross_revenue").cast(MONEY).alias("revenue"), count.alias("orders")))
     total = per_customer.select(F.sum("revenue")).scalar()
     return (per_customer.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(k)
             .withColumn("_total", total)

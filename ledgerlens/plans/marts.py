@@ -33,16 +33,22 @@ def sales_marts_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     target = out_dir or output_path(spark, "sales-marts")
     lines, orders, products, customers, funnel = tables(spark, data_dir, "order_lines", "sales_orders", "products",
                                                         "shop_customers", "daily_funnel")
-    fact_path = f"{target}/_sales_fact"
-    sales.sales_fact(lines, orders, products, customers).write.mode("overwrite").parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        return spark.read.parquet(f"{target}/{name}")
+
+    fact = stored(sales.sales_fact(lines, orders, products, customers), "_sales_fact")
+    # Two passes over the fact serve all datasets: each sums one of these much smaller tables.
+    buyers = stored(sales.buyer_totals(fact), "_buyer_totals")
+    sold = stored(sales.product_months(fact), "_product_months")
     return _publish(spark, target, {
-        "sales_headline": lambda: sales.sales_headline(fact, orders),
-        "monthly_revenue": lambda: sales.monthly_revenue(fact),
-        "category_performance": lambda: sales.category_performance(fact),
-        "region_share": lambda: sales.region_share(fact),
-        "top_products": lambda: sales.top_products(fact, products, k=10),
-        "top_customers_net": lambda: sales.top_customers(fact, k=10, basis="net"),
+        "sales_headline": lambda: sales.sales_headline(fact, orders, buyers),
+        "monthly_revenue": lambda: sales.monthly_revenue(sold),
+        "category_performance": lambda: sales.category_performance(sold),
+        "region_share": lambda: sales.region_share(buyers),
+        "top_products": lambda: sales.top_products(sold, products, k=10),
+        "top_customers_net": lambda: sales.top_customers(fact, k=10, basis="net", buyers=buyers),
         "channel_funnel": lambda: sales.channel_funnel(funnel),
         "funnel_stages": lambda: sales.funnel_stages(funnel),
     })

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_root
 from ledgerlens.functions import partitioning
-from ledgerlens.operators import churn_risk, retention as charges
+from ledgerlens.operators import churn_risk, retention as charges, sales as sales_steps
 from ledgerlens.plans import marts, retention, sales
 from ledgerlens.plans.common import tables
 
@@ -64,6 +64,21 @@ def test_charges_are_dealt_by_customer(spark, monkeypatch, job):
     assert calls and set(calls) == {("customer_id", tx.count())}
 
 
+def test_sales_datasets_are_summed_from_smaller_tables(spark, monkeypatch, tmp_path):
+    read = {}
+    for name in ("monthly_revenue", "category_performance", "region_share", "top_products"):
+        job = getattr(sales_steps, name)
+        monkeypatch.setattr(sales_steps, name, lambda df, *a, _n=name, _f=job, **k: read.update({_n: df.columns}) or _f(df, *a, **k))
+    folder = os.path.join(data_root(), "sf0.001")
+    marts.sales_marts_publish(spark, folder, str(tmp_path))
+    assert len(read) == 4 and not any("order_item_id" in columns for columns in read.values())
+    monkeypatch.undo()
+    for name in ("sales_headline", "monthly_revenue", "category_performance", "region_share", "top_products", "top_customers_net"):
+        alone, published = getattr(sales, name)(spark, folder), spark.read.parquet(str(tmp_path / name))
+        assert published.dtypes == alone.dtypes
+        assert sorted(published.collect(), key=str) == sorted(alone.collect(), key=str)
+
+
 def test_stored_fact_moves_rows_before_they_are_priced(spark, monkeypatch, tmp_path):
     moved = []
     gather = sales.gather_months
