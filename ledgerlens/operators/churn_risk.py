@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.metrics import month_start
 from ledgerlens.functions.ranking import materialize
-from ledgerlens.operators.retention import by_customer, matched_charges
+from ledgerlens.operators.retention import matched_charges
 
 CELL = ["plan", "paid_months", "skipped", "addon"]
 #: Months of outcomes that are learned from, and the strengths that are tried, in subscriber months.
@@ -33,7 +33,7 @@ def subscriber_months(tx: DataFrame, subscribers: DataFrame) -> DataFrame:
     ``paid_months`` counts in steps that double (1, 2-3, 4-7, ...). ``churned`` tells whether the next month has no
     charge, which says nothing yet in the latest month of all. Repeated charges in a month count once.
     """
-    charges = by_customer(tx.select("customer_id", "transaction_date", "type"))
+    charges = tx.select("customer_id", "transaction_date", "type")
     months = (matched_charges(charges, subscribers, ["plan"]).groupBy("customer_id", "plan", month_start("transaction_date").alias("month"))
               .agg(F.coalesce(F.bool_or(F.col("type").contains("addon")), F.lit(False)).alias("addon")))
     history = Window.partitionBy("customer_id").orderBy("month")  # at most one row per month of a subscriber

@@ -64,6 +64,16 @@ def test_charges_are_dealt_by_customer(spark, monkeypatch, job):
     assert calls and set(calls) == {("customer_id", tx.count())}
 
 
+@pytest.mark.parametrize("job", [retention.cohort_matrix],
+                         ids=lambda job: job.__name__)
+def test_subscribers_are_not_sent_to_every_task(spark, monkeypatch, job):
+    plans, keep = [], charges.materialize
+    monkeypatch.setattr(charges, "materialize",
+                        lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    job(spark, os.path.join(data_root(), "sf0.001"))
+    assert set(re.findall(r"(\w+Join) \[customer_id", "".join(plans))) == {"SortMergeJoin"}
+
+
 def test_sales_datasets_are_summed_from_smaller_tables(spark, monkeypatch, tmp_path):
     read = {}
     for name in ("monthly_revenue", "category_performance", "region_share", "top_products"):
