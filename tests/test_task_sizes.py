@@ -64,7 +64,7 @@ def test_charges_are_dealt_by_customer(spark, monkeypatch, job):
     assert calls and set(calls) == {("customer_id", tx.count())}
 
 
-@pytest.mark.parametrize("job", [retention.cohort_matrix],
+@pytest.mark.parametrize("job", [retention.cohort_matrix, retention.retention_curve],
                          ids=lambda job: job.__name__)
 def test_subscribers_are_not_sent_to_every_task(spark, monkeypatch, job):
     plans, keep = [], charges.materialize
