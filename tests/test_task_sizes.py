@@ -64,7 +64,7 @@ def test_charges_are_dealt_by_customer(spark, monkeypatch, job):
     assert calls and set(calls) == {("customer_id", tx.count())}
 
 
-@pytest.mark.parametrize("job", [retention.cohort_matrix, retention.retention_curve],
+@pytest.mark.parametrize("job", [retention.cohort_matrix, retention.retention_curve, marts.customer_marts_publish],
                          ids=lambda job: job.__name__)
 def test_subscribers_are_not_sent_to_every_task(spark, monkeypatch, job):
     plans, keep = [], charges.materialize
@@ -74,6 +74,16 @@ def test_subscribers_are_not_sent_to_every_task(spark, monkeypatch, job):
     assert set(re.findall(r"(\w+Join) \[customer_id", "".join(plans))) == {"SortMergeJoin"}
 
 
+def test_payers_are_counted_where_their_charges_lie(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 2)
+    tx = spark.sql("""SELECT c AS customer_id, DATE'2024-01-05' + d AS transaction_date, CAST(a AS decimal(10,2)) AS amount
+                      FROM VALUES ('a', 0, 5), ('a', 3, 7), ('b', 1, 1), (NULL, 1, 9), ('b', 40, 2) AS t(c, d, a)""")
+    trend = charges.mrr_trend(tx)
+    assert "hashpartitioning(customer_id" in trend._jdf.queryExecution().executedPlan().toString()
+    assert "count(distinct" not in trend._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.month.month, int(r.mrr), r.active) for r in trend.orderBy("month").collect()] == [(1, 13, 2), (2, 2, 1)]
+
+
 def test_sales_datasets_are_summed_from_smaller_tables(spark, monkeypatch, tmp_path):
     read = {}
     for name in ("monthly_revenue", "category_performance", "region_share", "top_products"):
